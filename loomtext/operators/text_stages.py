@@ -289,7 +289,13 @@ def is_annotation_type(dtype) -> bool:
 
 
 class Finisher(Stage):
-    """Annotation columns → plain strings or string arrays, then drop annotations."""
+    """Annotation columns → plain strings or string arrays, then drop annotations.
+
+    String mode joins results with ``annotationSplitSymbol``; array mode keeps
+    them as ``array<string>``. With ``includeMetadata`` each annotation's
+    metadata, as ``key->value`` items sorted by key and joined by
+    ``valueSplitSymbol``, goes to ``<outputCol>_metadata``.
+    """
 
     kind = "finisher"
     defaults = {"includeMetadata": False, "outputAsArray": False, "cleanAnnotations": True,
@@ -306,16 +312,15 @@ class Finisher(Stage):
         for i, o in zip(ins, outs):
             annos = F.coalesce(F.col(i), empty_annotations())
             res = F.transform(annos, lambda a: a["result"])
+            metas = F.transform(annos, lambda a: metadata_string(a["metadata"], vsep))
             if as_array:
                 exprs[o] = res
                 if meta:
-                    exprs[f"{o}_metadata"] = F.transform(annos, lambda a: metadata_string(a["metadata"], vsep))
-            elif meta:
-                exprs[o] = F.array_join(F.transform(annos, lambda a: F.concat(
-                    F.lit("result->"), a["result"], F.when(F.size(F.map_keys(a["metadata"])) > 0, F.concat(
-                        F.lit(vsep), metadata_string(a["metadata"], vsep))).otherwise(F.lit("")))), asep)
+                    exprs[f"{o}_metadata"] = metas
             else:
                 exprs[o] = F.array_join(res, asep)
+                if meta:
+                    exprs[f"{o}_metadata"] = F.array_join(metas, asep)
         out = df.withColumns(exprs)
         if self.p("cleanAnnotations", True):
             drop = [f.name for f in df.schema.fields if is_annotation_type(f.dataType) and f.name not in exprs]
