@@ -21,11 +21,10 @@ def _classes():
     from loomtext.operators.classify import SentimentModel
     from loomtext.operators.lemmas import LemmaModel
     from loomtext.operators.vectors import HashedTfidfModel
-    from loomtext.operators.models import (
-        BigramModel, ContextualVectorModel, GazetteerTagger, TranslationModel, WordVectorModel)
+    from loomtext.operators.models import ContextualVectorModel, TranslationModel, WordVectorModel
     from loomtext.operators.tagging import TokenTaggerModel
-    return {c.__name__: c for c in (SentimentModel, LemmaModel, HashedTfidfModel, BigramModel, ContextualVectorModel,
-                                    GazetteerTagger, TranslationModel, WordVectorModel, TokenTaggerModel)}
+    return {c.__name__: c for c in (SentimentModel, LemmaModel, HashedTfidfModel, ContextualVectorModel,
+                                    TranslationModel, WordVectorModel, TokenTaggerModel)}
 
 
 def save_model(model, root: str, name: str, lang: str = "en") -> str:
