@@ -82,16 +82,16 @@ def gazetteer_mentions(texts: DataFrame, key: str, text_col: str, gazetteer: Dat
     """
     phrases = phrase_table(gazetteer)
     max_len = phrases.agg(F.max("plen")).first()[0] or 1
-    spans = texts.select(key, text_col, token_spans(F.col(text_col)).alias("t"))
-    toks = spans.select(key, F.transform("t", lambda x: x["result"]).alias("r"),
-                        F.transform("t", lambda x: x["end"]).alias("e"), F.col("t"))
+    spans = texts.select(key, token_spans(F.col(text_col)).alias("__spans"))
+    toks = spans.select(key, F.transform("__spans", lambda x: x["result"]).alias("__r"),
+                        F.transform("__spans", lambda x: x["end"]).alias("__e"), F.col("__spans"))
     # Windows are cut inside the row (O(tokens x L)) and only then exploded.
-    n = F.size("r")
+    n = F.size("__r")
     win = F.transform(F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>")),
-                      lambda i: F.struct(i.alias("pos"), F.col("r")[i].alias("first"),
-                                         F.slice("r", i + 1, max_len).alias("win"),
-                                         F.slice("e", i + 1, max_len).alias("ends"),
-                                         F.col("t")[i]["begin"].alias("begin")))
+                      lambda i: F.struct(i.alias("pos"), F.col("__r")[i].alias("first"),
+                                         F.slice("__r", i + 1, max_len).alias("win"),
+                                         F.slice("__e", i + 1, max_len).alias("ends"),
+                                         F.col("__spans")[i]["begin"].alias("begin")))
     windows = toks.select(key, F.explode(win).alias("w")).select(key, "w.*")
     cand = windows.join(phrases, "first").filter(F.slice("win", 1, F.col("plen")) == F.col("ptoks"))
     longest = cand.groupBy(key, "pos").agg(F.max_by(F.struct("plen", "entity", "begin", "ends"), "plen").alias("m"))

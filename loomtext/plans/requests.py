@@ -79,3 +79,13 @@ def run_request_usage(spark: SparkSession, root: str) -> DataFrame:
     )
     return agg.select("month", "model_key", F.col("requests").cast("bigint"), F.col("sessions").cast("bigint"),
                       "save_share")
+
+
+# Reference SQL (DuckDB) for the usage report.
+RUN_REQUEST_USAGE_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM run_requests)
+SELECT CAST(date_trunc('month', requested_at) AS DATE) AS month, model_key,
+       count(*) AS requests, count(DISTINCT session_id) AS sessions,
+       avg(CASE WHEN output_save = 'on' THEN 1.0 ELSE 0.0 END) AS save_share
+FROM r GROUP BY 1, 2
+"""

@@ -162,3 +162,36 @@ def approx_distinct_counts(spark: SparkSession, root: str, rsd: float = 0.01) ->
     return (reviewers.join(words, "product_code", "left")
             .select("product_code", F.col("reviews").cast("bigint"), F.col("reviewers").cast("bigint"),
                     F.coalesce(F.col("words"), F.lit(0)).cast("bigint").alias("words")))
+
+
+# Reference SQL (DuckDB) for the review reports.
+REVIEW_DUPLICATES_SQL = """
+SELECT review_id, count(*) AS rows, count(DISTINCT ingested_at) AS versions,
+       count(*) - count(DISTINCT ingested_at) AS exact_repeats,
+       min(ingested_at) AS first_ingested, max(ingested_at) AS last_ingested,
+       count(DISTINCT coalesce(content, chr(0) || 'null')) > 1 AS content_changed
+FROM reviews GROUP BY review_id HAVING count(*) > 1
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH f AS (SELECT review_id, min(ingested_at) AS arrival, arg_min(unix_review_time, ingested_at) AS reviewed
+           FROM reviews GROUP BY review_id),
+l AS (SELECT CAST(date_trunc('month', to_timestamp(reviewed) AT TIME ZONE 'UTC') AS DATE) AS month,
+             CAST(floor((epoch_us(arrival) - reviewed * 1000000) / 86400000000.0) AS INTEGER) AS lag FROM f)
+SELECT month, count(*) AS reviews, count(*) FILTER (WHERE lag > 30) AS late, max(lag) AS max_lag_days,
+       count(*) FILTER (WHERE lag > 30) / count(*) AS late_share
+FROM l GROUP BY month
+"""
+
+REVIEW_LENGTH_SQL = r"""
+WITH c AS (SELECT DISTINCT ON (review_id) review_id, product_code, content FROM reviews
+           ORDER BY review_id, ingested_at DESC),
+n AS (SELECT product_code,
+             CASE WHEN content IS NULL OR trim(content, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) = ''
+                  THEN 0
+                  ELSE len(regexp_extract_all(content, '[\p{L}\p{N}]+(?:[''.-][\p{L}\p{N}]+)*|[^\s\p{L}\p{N}]'))
+             END AS n FROM c)
+SELECT product_code, count(*) AS reviews, count(*) FILTER (WHERE n = 0) AS empty, avg(n) AS mean_tokens,
+       max(n) AS max_tokens, count(*) FILTER (WHERE n = 0) / count(*) AS empty_share
+FROM n GROUP BY product_code
+"""
