@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loomtext.functions.arrays import posexplode_rows
 from loomtext.functions.vectorised import arrow_function
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
@@ -59,7 +60,7 @@ def broadcast_lookup(spark, mapping: DataFrame, key: str, value: str):
 def join_lookup(rows: DataFrame, row_key: str, tokens_col: str, mapping: DataFrame, key: str, value: str,
                 out_col: str) -> DataFrame:
     """Exact lookup by explode → join → ordered regroup; needs a unique ``row_key``."""
-    exploded = rows.select(row_key, F.posexplode(tokens_col).alias("pos", "tok"))
+    exploded = posexplode_rows(rows, [row_key], F.col(tokens_col), "pos", "tok")
     joined = exploded.join(mapping.withColumnRenamed(key, "tok"), "tok", "left")
     regrouped = joined.groupBy(row_key).agg(
         F.array_sort(F.collect_list(F.struct("pos", F.col(value).alias("v")))).alias("pairs"))

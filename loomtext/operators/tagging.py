@@ -16,6 +16,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loomtext.functions.arrays import explode_rows, posexplode_rows
 from loomtext.operators.base import ModelStage
 
 FEATURES = 1 << 17
@@ -58,8 +59,7 @@ def token_features(tokens: DataFrame, key: list[str], gaz: DataFrame | None = No
             F.concat(F.lit("sh|nsh="), shape(w), F.lit("|"), shape(nxt)),
             F.lit("bias"))
 
-    rows = base.select(*key, F.explode(F.transform(idx, lambda i: F.struct(i.alias("pos"), feats(i).alias("feats"))))
-                       .alias("x"))
+    rows = explode_rows(base, key, F.transform(idx, lambda i: F.struct(i.alias("pos"), feats(i).alias("feats"))), "x")
     return rows.select(*key, F.col("x.pos").alias("pos"), F.col("x.feats").alias("feats"))
 
 
@@ -72,13 +72,13 @@ def gazetteer_marks(base: DataFrame, key: list[str], gaz: DataFrame) -> DataFram
     win = F.transform(F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>")),
                       lambda i: F.struct(i.alias("pos"), F.col("tk")[i].alias("first"),
                                          F.slice("tk", i + 1, max_len).alias("win")))
-    windows = base.select(*key, F.explode(win).alias("w")).select(*key, "w.*")
+    windows = explode_rows(base, key, win, "w").select(*key, "w.*")
     cand = windows.join(F.broadcast(phrases) if max_len else phrases, "first") \
                   .filter(F.slice("win", 1, F.col("plen")) == F.col("ptoks"))
     best = cand.groupBy(*key, "pos").agg(F.max_by(F.struct("plen", "entity"), "plen").alias("m"))
-    covered = best.select(*key, F.explode(F.transform(F.sequence(F.lit(0), F.col("m.plen") - 1), lambda j: F.struct(
+    covered = explode_rows(best, key, F.transform(F.sequence(F.lit(0), F.col("m.plen") - 1), lambda j: F.struct(
         (F.col("pos") + j).alias("p"), F.when(j == 0, F.concat(F.lit("B-"), F.col("m.entity")))
-        .otherwise(F.concat(F.lit("I-"), F.col("m.entity"))).alias("g")))).alias("c"))
+        .otherwise(F.concat(F.lit("I-"), F.col("m.entity"))).alias("g"))), "c")
     marks = covered.groupBy(*key, F.col("c.p").alias("p")).agg(F.min("c.g").alias("g"))
     grouped = marks.groupBy(*key).agg(F.map_from_entries(F.collect_list(F.struct("p", "g"))).alias("gm"))
     joined = base.join(grouped, key, "left")
@@ -158,7 +158,7 @@ def fit_tagger(sentences: DataFrame, key: list[str], gazetteer: DataFrame | None
                storage_ref: str | None = None, reg: float = 1e-3, max_iter: int = 100) -> TokenTaggerModel:
     """Fit on (key..., toks, tags) rows with one tag per token."""
     feats = token_features(sentences.select(*key, "toks"), key, gazetteer)
-    gold = sentences.select(*key, F.posexplode("tags").alias("pos", "tag"))
+    gold = posexplode_rows(sentences, key, F.col("tags"), "pos", "tag")
     data = feats.join(gold, key + ["pos"])
     pipe = Pipeline(stages=[StringIndexer(inputCol="tag", outputCol="label", stringOrderType="alphabetAsc"),
                             HashingTF(inputCol="feats", outputCol="features", numFeatures=FEATURES),

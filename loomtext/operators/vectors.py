@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loomtext.functions.arrays import explode_rows
 from loomtext.functions.annotations import annotation, empty_annotations
 from loomtext.functions.hashing import md5_prefix_int
 from loomtext.functions.text import word_tokens
@@ -54,7 +55,7 @@ def _densify(width: int):
 def hashed_tfidf_vectors(units: DataFrame, keys: list[str], text_col: str, width: int = DEFAULT_WIDTH) -> DataFrame:
     """(keys..., vector) for every unit row of ``units``: L2-normalised hashed TF-IDF."""
     n_units = units.count()
-    terms = units.select(*keys, F.explode(word_tokens(F.col(text_col), "alnum")).alias("term"))
+    terms = explode_rows(units, keys, word_tokens(F.col(text_col), "alnum"), "term")
     tf = terms.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf"))
     df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     per_term = df_.select("term", (md5_prefix_int(F.col("term")) % width).cast("int").alias("slot"),
@@ -91,7 +92,7 @@ def fit_encoder(df: DataFrame, text_col: str, width: int = 1024, params: dict |
     """
     n_units = df.count()
     terms = df.select(F.array_distinct(word_tokens(F.col(text_col), "alnum")).alias("t"))
-    df_ = terms.select(F.explode("t").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    df_ = explode_rows(terms, [], F.col("t"), "term").groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log(F.lit(float(n_units + 1)) / (F.col("df") + 1)).cast("double").alias("idf")
     if mode == "vocabulary":
         from loomtext.functions.topk import top_k

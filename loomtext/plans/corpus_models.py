@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loomtext.functions.arrays import explode_rows, posexplode_rows
 from loomtext.functions.hashing import held_out
 from loomtext.functions.text import TOKEN_PATTERN, is_blank, token_spans, word_tokens
 from loomtext.functions.topk import top_k_per_group
@@ -42,9 +43,9 @@ def spell_corrections(words: DataFrame, min_count: int = 3, max_distance: int =
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     vocab = counts.filter(F.col("count") >= min_count)
     rare = counts.filter(F.col("count") < min_count)
-    v_keys = vocab.select(F.col("word").alias("cand"), F.col("count").alias("cand_count"),
-                          F.explode(deletion_keys(F.col("word"), max_distance)).alias("key"))
-    r_keys = rare.select("word", F.explode(deletion_keys(F.col("word"), max_distance)).alias("key"))
+    v_keys = explode_rows(vocab, [F.col("word").alias("cand"), F.col("count").alias("cand_count")],
+                          deletion_keys(F.col("word"), max_distance), "key")
+    r_keys = explode_rows(rare, ["word"], deletion_keys(F.col("word"), max_distance), "key")
     pairs = r_keys.join(v_keys, "key").select("word", "cand", "cand_count").dropDuplicates(["word", "cand"])
     scored = pairs.withColumn("distance", F.levenshtein("word", "cand")).filter(F.col("distance") <= max_distance)
     best = scored.groupBy("word").agg(F.min_by(F.struct("cand", "distance"), F.struct(
@@ -57,7 +58,7 @@ def spell_corrections(words: DataFrame, min_count: int = 3, max_distance: int =
 
 def spell_correct(spark: SparkSession, root: str, min_count: int = 3, max_distance: int = 2) -> DataFrame:
     cur = load_current_reviews(spark, root, ["content"])
-    words = cur.select(F.explode(word_tokens(F.col("content"), "letters_only")).alias("word"))
+    words = explode_rows(cur, [], word_tokens(F.col("content"), "letters_only"), "word")
     return spell_corrections(words, min_count, max_distance)
 
 
@@ -92,7 +93,7 @@ def gazetteer_mentions(texts: DataFrame, key: str, text_col: str, gazetteer: Dat
                                          F.slice("__r", i + 1, max_len).alias("win"),
                                          F.slice("__e", i + 1, max_len).alias("ends"),
                                          F.col("__spans")[i]["begin"].alias("begin")))
-    windows = toks.select(key, F.explode(win).alias("w")).select(key, "w.*")
+    windows = explode_rows(toks, [key], win, "w").select(key, "w.*")
     cand = windows.join(phrases, "first").filter(F.slice("win", 1, F.col("plen")) == F.col("ptoks"))
     longest = cand.groupBy(key, "pos").agg(F.max_by(F.struct("plen", "entity", "begin", "ends"), "plen").alias("m"))
     per_text = longest.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(
@@ -107,7 +108,7 @@ def gazetteer_mentions(texts: DataFrame, key: str, text_col: str, gazetteer: Dat
     init = F.struct(F.lit(0).alias("free"), F.array().cast(
         "array<struct<pos:int,plen:int,entity:string,begin:int,end:int>>").alias("sel"))
     chosen = per_text.select(key, F.aggregate("c", init, pick)["sel"].alias("sel"))
-    rows = chosen.select(key, F.posexplode("sel").alias("mention", "x"))
+    rows = posexplode_rows(chosen, [key], F.col("sel"), "mention", "x")
     with_text = rows.join(texts.select(key, text_col), key)
     return with_text.select(key, F.col("mention").cast("int"), F.col("x.entity").alias("entity"),
                             F.col("x.begin").cast("int").alias("begin"), F.col("x.end").cast("int").alias("end"),
@@ -158,9 +159,9 @@ def ibm1_fit(pairs: DataFrame, rounds: int = 5, checkpoint: bool = True) -> Data
     """
     words = pairs.select("tgt_lang", "pair_key", ibm1_words(F.col("source")).alias("src"),
                          ibm1_words(F.col("target")).alias("tgt"))
-    src = words.select("tgt_lang", "pair_key", F.explode("src").alias("e")).groupBy("tgt_lang", "pair_key", "e") \
+    src = explode_rows(words, ["tgt_lang", "pair_key"], F.col("src"), "e").groupBy("tgt_lang", "pair_key", "e") \
                .agg(F.count(F.lit(1)).alias("n_e"))
-    tgt = words.select("tgt_lang", "pair_key", F.explode("tgt").alias("f")).groupBy("tgt_lang", "pair_key", "f") \
+    tgt = explode_rows(words, ["tgt_lang", "pair_key"], F.col("tgt"), "f").groupBy("tgt_lang", "pair_key", "f") \
                .agg(F.count(F.lit(1)).alias("m_f"))
     cooc = src.join(tgt, ["tgt_lang", "pair_key"])
     if checkpoint:
@@ -211,8 +212,8 @@ def successor_table(cur: DataFrame) -> DataFrame:
     toks = cur.select(F.transform(F.coalesce(F.regexp_extract_all("content", F.lit(TOKEN_PATTERN), 0),
                                              F.array().cast("array<string>")), F.lower).alias("w"))
     n = F.size("w")
-    pairs = toks.select(F.explode(F.when(n > 1, F.arrays_zip(
-        F.slice("w", 1, n - 1).alias("a"), F.slice("w", 2, n - 1).alias("b")))).alias("p"))
+    pairs = explode_rows(toks, [], F.when(n > 1, F.arrays_zip(
+        F.slice("w", 1, n - 1).alias("a"), F.slice("w", 2, n - 1).alias("b"))), "p")
     counts = pairs.groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b")).agg(F.count(F.lit(1)).alias("n"))
     best = counts.groupBy("a").agg(F.min_by("b", F.struct(-F.col("n"), F.col("b"))).alias("next"))
     return best
@@ -280,12 +281,12 @@ def extractive_answers(items: DataFrame) -> DataFrame:
     """Best context sentence per question by IDF-weighted overlap of distinct terms."""
     ctx = items.select(F.xxhash64("context").alias("ctx"), "context").dropDuplicates(["ctx", "context"])
     sents = sentence_rows(ctx, "ctx", "context")
-    terms = sents.select("ctx", "sentence", F.explode(F.array_distinct(word_tokens(F.col("text"), "alnum"))).alias("term"))
+    terms = explode_rows(sents, ["ctx", "sentence"], F.array_distinct(word_tokens(F.col("text"), "alnum")), "term")
     n_sent = sents.count()
     df_ = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = df_.select("term", F.log(F.lit(float(max(n_sent, 1))) / F.col("df")).alias("idf"))
-    q = items.select("qa_id", F.xxhash64("context").alias("ctx"),
-                     F.explode(F.array_distinct(word_tokens(F.col("question"), "alnum"))).alias("term"))
+    q = explode_rows(items, ["qa_id", F.xxhash64("context").alias("ctx")],
+                     F.array_distinct(word_tokens(F.col("question"), "alnum")), "term")
     hits = q.join(terms, ["ctx", "term"]).join(idf, "term")
     scores = hits.groupBy("qa_id", "ctx", "sentence").agg(F.sum("idf").alias("score"))
     best = scores.groupBy("qa_id").agg(F.min_by(F.struct("sentence", "score"), F.struct(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomtext.functions.arrays import explode_rows
 from loomtext.functions.hashing import keyed_sample
 from loomtext.functions.times import date_of_epoch_seconds, epoch_micros, month_start
 from loomtext.functions.text import TOKEN_PATTERN, is_blank, word_tokens
@@ -157,7 +158,7 @@ def approx_distinct_counts(spark: SparkSession, root: str, rsd: float = 0.01) ->
     reviewers = cur.groupBy("product_code").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.approx_count_distinct("reviewer_id", rsd).alias("reviewers"))
-    words = (cur.select("product_code", F.explode(word_tokens(F.col("content"), "letter")).alias("w"))
+    words = (explode_rows(cur, ["product_code"], word_tokens(F.col("content"), "letter"), "w")
              .groupBy("product_code").agg(F.approx_count_distinct("w", rsd).alias("words")))
     return (reviewers.join(words, "product_code", "left")
             .select("product_code", F.col("reviews").cast("bigint"), F.col("reviewers").cast("bigint"),

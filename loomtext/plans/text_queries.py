@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomtext.functions.arrays import explode_rows, posexplode_rows
 from loomtext.functions.annotations import document
 from loomtext.functions.text import (
     TOKEN_PATTERN, is_blank, sentence_spans, token_spans, word_tokens,
@@ -30,7 +31,7 @@ def document_assembly(spark: SparkSession, root: str) -> DataFrame:
 def sentence_rows(df: DataFrame, key: str, text_col: str) -> DataFrame:
     """One row per trimmed sentence: (key, sentence, begin, end, text)."""
     spans = df.select(key, sentence_spans(F.col(text_col)).alias("s"))
-    return spans.select(key, F.posexplode("s").alias("sentence", "x")).select(
+    return posexplode_rows(spans, [key], F.col("s"), "sentence", "x").select(
         key, F.col("sentence").cast("int"), F.col("x.begin"), F.col("x.end"), F.col("x.result").alias("text"))
 
 
@@ -40,7 +41,7 @@ def sentence_split(spark: SparkSession, root: str) -> DataFrame:
 
 def token_rows(df: DataFrame, key: str, text_col: str) -> DataFrame:
     spans = df.select(key, token_spans(F.col(text_col)).alias("t"))
-    return spans.select(key, F.posexplode("t").alias("position", "x")).select(
+    return posexplode_rows(spans, [key], F.col("t"), "position", "x").select(
         key, F.col("position").cast("int"), F.col("x.begin"), F.col("x.end"), F.col("x.result").alias("token"))
 
 
@@ -71,7 +72,7 @@ def stopword_removal(spark: SparkSession, root: str, stop_words: list[str] | Non
 
 
 def _word_counts(cur: DataFrame, require: str) -> DataFrame:
-    words = cur.select("review_id", F.explode(word_tokens(F.col("content"), require)).alias("word"))
+    words = explode_rows(cur, ["review_id"], word_tokens(F.col("content"), require), "word")
     per_review = words.groupBy("review_id", "word").agg(F.count(F.lit(1)).alias("n"))
     return per_review.groupBy("word").agg(
         F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).cast("bigint").alias("reviews"))
@@ -86,7 +87,7 @@ def porter_stem(spark: SparkSession, root: str) -> DataFrame:
 
 def lemmatize(spark: SparkSession, root: str) -> DataFrame:
     cur = load_current_reviews(spark, root, ["content"])
-    words = cur.select(F.explode(word_tokens(F.col("content"), "letter")).alias("word"))
+    words = explode_rows(cur, [], word_tokens(F.col("content"), "letter"), "word")
     counts = words.groupBy("word").agg(F.count(F.lit(1)).cast("bigint").alias("occurrences"))
     dictionary = lemma_dictionary(read_table(spark, root, "lemma_forms")).withColumnRenamed("form", "word")
     joined = counts.join(dictionary, "word", "left")
@@ -134,13 +135,16 @@ def iob_chunk_rows(ner: DataFrame) -> DataFrame:
                       F.when(n_tok > 0, tags).otherwise(F.array().cast("array<string>")).alias("t"))
     base = _located_tokens(base)
     chunks = ts.with_iob_chunks(base, "t", "c")
-    rows = chunks.select("sent_id", "text", "tokens", "tok_begin", F.posexplode("c").alias("chunk", "x"))
-    begin = F.get(F.col("tok_begin"), F.col("x.first"))
-    last_b = F.get(F.col("tok_begin"), F.col("x.last"))
-    end = last_b + F.length(F.get(F.col("tokens"), F.col("x.last"))) - 1
-    return rows.select("sent_id", F.col("chunk").cast("int"), F.col("x.entity").alias("entity"),
-                       begin.cast("int").alias("begin"), end.cast("int").alias("end"),
-                       F.substring(F.col("text"), begin + 1, end - begin + 1).alias("chunk_text"))
+    starts, tokens, text = F.col("tok_begin"), F.col("tokens"), F.col("text")
+
+    def finish(x, i):
+        begin = starts[x["first"]]
+        end = starts[x["last"]] + F.length(tokens[x["last"]]) - 1
+        return F.struct(i.cast("int").alias("chunk"), x["entity"].alias("entity"), begin.cast("int").alias("begin"),
+                        end.cast("int").alias("end"), F.substring(text, begin + 1, end - begin + 1).alias("chunk_text"))
+
+    done = chunks.select("sent_id", F.transform("c", finish).alias("rows"))
+    return explode_rows(done, ["sent_id"], F.col("rows"), "r").select("sent_id", "r.*")
 
 
 def iob_to_chunks(spark: SparkSession, root: str) -> DataFrame:
@@ -162,8 +166,8 @@ def chunk_to_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def token_label_table(spark: SparkSession, root: str) -> DataFrame:
     ner = read_table(spark, root, "ner_sentences").select("sent_id", "tokens", "tags")
-    zipped = ner.select("sent_id", F.posexplode(F.arrays_zip(
-        F.col("tokens").alias("token"), F.col("tags").alias("tag"))).alias("position", "x"))
+    zipped = posexplode_rows(ner, ["sent_id"], F.arrays_zip(
+        F.col("tokens").alias("token"), F.col("tags").alias("tag")), "position", "x")
     return zipped.select("sent_id", F.col("position").cast("int"), F.col("x.token").alias("token"),
                          F.col("x.tag").alias("tag"))
 
@@ -200,7 +204,7 @@ def content_words_by_lang(spark: SparkSession, root: str, stop_lists: dict[str,
     for lang, listed in stop_lists.items():
         lowered = sorted({x.lower() for x in listed})
         is_stop = F.when(F.col("lang") == lang, words.isin(*lowered)).otherwise(is_stop)
-    exploded = docs.select("lang", F.explode(word_tokens(F.col("text"), "letter")).alias("w"))
+    exploded = explode_rows(docs, ["lang"], word_tokens(F.col("text"), "letter"), "w")
     counts = exploded.filter(~is_stop).groupBy("lang", "w").agg(F.count(F.lit(1)).alias("count"))
     ranked = top_k_per_group(counts, ["lang"], [F.col("count").desc(), F.col("w")], k)
     return ranked.select("lang", F.col("rank").cast("int"), F.col("w").alias("word"), F.col("count").cast("bigint"))
@@ -234,8 +238,8 @@ def review_terms_by_product(spark: SparkSession, root: str, k: int = 20) -> Data
     """
     cur = load_current_reviews(spark, root, ["product_code", "content"])
     lemmas = clean_lemmas_frame(spark, root, cur)
-    per_review = lemmas.join(cur.select("review_id", "product_code"), "review_id").select(
-        "product_code", "review_id", F.explode("lemmas").alias("lemma"))
+    per_review = explode_rows(lemmas.join(cur.select("review_id", "product_code"), "review_id"),
+                              ["product_code", "review_id"], F.col("lemmas"), "lemma")
     counted = per_review.groupBy("product_code", "review_id", "lemma").agg(F.count(F.lit(1)).alias("n"))
     per_product = counted.groupBy("product_code", "lemma").agg(
         F.sum("n").alias("count"), F.count(F.lit(1)).alias("reviews"))
@@ -250,8 +254,8 @@ def bigram_counts(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     w = word_tokens(F.col("content"), "letter")
     words = cur.select(w.alias("w"))
     n = F.size("w")
-    pairs = words.select(F.explode(F.when(n > 1, F.arrays_zip(
-        F.slice("w", 1, n - 1).alias("first"), F.slice("w", 2, n - 1).alias("second")))).alias("p"))
+    pairs = explode_rows(words, [], F.when(n > 1, F.arrays_zip(
+        F.slice("w", 1, n - 1).alias("first"), F.slice("w", 2, n - 1).alias("second"))), "p")
     counts = pairs.groupBy(F.col("p.first").alias("first"), F.col("p.second").alias("second")).agg(
         F.count(F.lit(1)).alias("count"))
     ranked = top_k(counts, [F.col("count").desc(), F.col("first"), F.col("second")], k)
@@ -261,7 +265,7 @@ def bigram_counts(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
 def tfidf_keywords(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     n_docs = docs.count()
-    words = docs.select("doc_id", F.explode(word_tokens(F.col("text"), "letter")).alias("word"))
+    words = explode_rows(docs, ["doc_id"], word_tokens(F.col("text"), "letter"), "word")
     tf = words.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("tf"))
     df_ = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     scored = tf.join(df_, "word").select(

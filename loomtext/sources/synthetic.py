@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loomtext.functions.arrays import explode_rows
+
 COLUMNS = ["row_id", "TextColumn1", "TextColumn2", "IntegerColumn", "FloatColumn", "Category1", "Category2",
            "BinaryColumn", "SmallIntColumn", "ProbabilityColumn", "GaussianColumn"]
 
@@ -27,7 +29,7 @@ def vocabulary(sentences: DataFrame, cols: list[str]) -> DataFrame:
     """Distinct lower-cased words of the given columns, numbered 0.. in code-point order."""
     words = None
     for c in cols:
-        w = sentences.select(F.explode(F.regexp_extract_all(F.lower(F.col(c)), F.lit(r"\p{L}+"), 0)).alias("word"))
+        w = explode_rows(sentences, [], F.regexp_extract_all(F.lower(F.col(c)), F.lit(r"\p{L}+"), 0), "word")
         words = w if words is None else words.unionByName(w)
     distinct = words.distinct()
     return distinct.withColumn("idx", (F.row_number().over(Window.orderBy("word")) - 1).cast("long"))
@@ -41,7 +43,7 @@ def synthetic_rows(spark: SparkSession, vocab: DataFrame, n: int, seed: int = 7)
 
     def sentence(name: str, lo: int, hi: int) -> DataFrame:
         length = (F.floor(uniform(seed, F.col("row_id"), f"{name}.len") * (hi - lo + 1)) + lo).cast("int")
-        slots = base.select("row_id", F.explode(F.sequence(F.lit(0), length - 1)).alias("pos"))
+        slots = explode_rows(base, ["row_id"], F.sequence(F.lit(0), length - 1), "pos")
         picked = slots.withColumn("idx", F.floor(uniform(seed, F.col("row_id") * 64 + F.col("pos"), name) * v)
                                   .cast("long"))
         words = picked.join(vocab, "idx").select("row_id", "pos", "word")
