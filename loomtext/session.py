@@ -101,6 +101,26 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry long texts and whose jobs do regex-heavy per-row
+# work straight after the scan. Reviews are left out: every review job
+# regroups by review_id first, and that shuffle already spreads the rows.
+TEXT_TABLES = {"documents", "pages", "wiki_dump", "ner_sentences", "parallel_pairs", "qa_items", "wtext_rows"}
+
+
+def spread(df):
+    """Round-robin a scan that has fewer splits than the cluster has task slots.
+
+    A file written as one row group is one split, so one task would do all
+    the per-row text work. The check reads only the planned split count; on
+    large inputs, which have many splits already, nothing changes.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str):
     ship_package(spark)
-    return spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df) if name in TEXT_TABLES else df
