@@ -196,3 +196,42 @@ SELECT product_code, count(*) AS reviews, count(*) FILTER (WHERE n = 0) AS empty
        max(n) AS max_tokens, count(*) FILTER (WHERE n = 0) / count(*) AS empty_share
 FROM n GROUP BY product_code
 """
+
+
+def _misra_gries(k: int):
+    """Per-partition Misra–Gries summary over Arrow batches (vectorised per batch)."""
+    def summarise(batches):
+        import pandas as pd
+        summary = pd.Series(dtype="int64")
+        total = 0
+        for pdf in batches:
+            words = pdf["w"]
+            total += len(words)
+            summary = summary.add(words.value_counts(), fill_value=0).astype("int64")
+            if len(summary) > k:
+                # Subtract the (k+1)-th largest count from all and drop the non-positive:
+                # each word loses at most n/(k+1) over the whole partition.
+                cut = summary.nlargest(k + 1).iloc[-1]
+                summary = summary - cut
+                summary = summary[summary > 0]
+        out = pd.DataFrame({"w": summary.index.astype(str), "c": summary.values.astype("int64"),
+                            "n": 0})
+        yield pd.concat([out, pd.DataFrame({"w": [None], "c": [0], "n": [total]})], ignore_index=True)
+    return summarise
+
+
+def approx_top_words(spark: SparkSession, root: str, k: int = 4000, floor_share: float = 0.0005) -> DataFrame:
+    """Heavy-hitter words with counts within T/(k+1) of the truth, in one pass over the words.
+
+    Partitions each keep at most k counters (Misra–Gries); summaries are
+    mergeable by summing, so the merged error stays at most T/(k+1). Words
+    whose estimate reaches ``floor_share`` * T are reported.
+    """
+    cur = load_current_reviews(spark, root, ["content"])
+    words = explode_rows(cur, [], word_tokens(F.col("content"), "letter"), "w")
+    summaries = words.mapInPandas(_misra_gries(k), "w string, c long, n long")
+    merged = summaries.groupBy("w").agg(F.sum("c").alias("c"), F.sum("n").alias("n")).cache()
+    total = merged.filter(F.col("w").isNull()).select("n").first()
+    total_words = int(total["n"]) if total else 0
+    out = merged.filter(F.col("w").isNotNull() & (F.col("c") >= F.lit(floor_share * total_words)))
+    return out.select(F.col("w").alias("word"), F.col("c").cast("bigint").alias("count"))
