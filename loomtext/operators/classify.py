@@ -83,14 +83,14 @@ def fit_sentiment(train: DataFrame, vector_col: str, label_col: str, labels=("ne
                                                    "labels": list(labels)})
 
 
-def fit_binary_text_classifier(train: DataFrame, text_col: str, label_col: str, features: int = 1 << 18,
-                               reg: float = 0.01):
+def fit_binary_text_classifier(train: DataFrame, text_col: str, label_col: str, features: int = 1 << 16,
+                               reg: float = 0.01, max_iter: int = 30):
     """Hashed term counts → IDF → logistic regression; returns a fitted ``PipelineModel``."""
     data = train.select(word_tokens(F.col(text_col), "alnum").alias("terms"),
                         F.col(label_col).cast("double").alias("label"))
     pipe = Pipeline(stages=[HashingTF(inputCol="terms", outputCol="tf", numFeatures=features),
                             IDF(inputCol="tf", outputCol="features"),
-                            LogisticRegression(maxIter=100, regParam=reg)])
+                            LogisticRegression(maxIter=max_iter, regParam=reg)])
     return pipe.fit(data)
 
 

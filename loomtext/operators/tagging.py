@@ -155,11 +155,11 @@ class TokenTaggerModel(ModelStage):
 
 
 def fit_tagger(sentences: DataFrame, key: list[str], gazetteer: DataFrame | None = None,
-               storage_ref: str | None = None, reg: float = 1e-3, max_iter: int = 100) -> TokenTaggerModel:
+               storage_ref: str | None = None, reg: float = 1e-3, max_iter: int = 40) -> TokenTaggerModel:
     """Fit on (key..., toks, tags) rows with one tag per token."""
     feats = token_features(sentences.select(*key, "toks"), key, gazetteer)
     gold = posexplode_rows(sentences, key, F.col("tags"), "pos", "tag")
-    data = feats.join(gold, key + ["pos"])
+    data = feats.join(gold, key + ["pos"]).cache()
     pipe = Pipeline(stages=[StringIndexer(inputCol="tag", outputCol="label", stringOrderType="alphabetAsc"),
                             HashingTF(inputCol="feats", outputCol="features", numFeatures=FEATURES),
                             LogisticRegression(maxIter=max_iter, regParam=reg, family="multinomial")])

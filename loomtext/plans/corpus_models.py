@@ -233,7 +233,8 @@ def greedy_continue(prompts: DataFrame, successors: DataFrame, default_len: int
                      F.array().cast("array<string>").alias("gen"), (F.length("p") > 0).alias("live"))
     rounds = state.agg(F.max("L")).first()[0] or 0
     checkpoint_root(spark)
-    succ = successors.select(F.col("a").alias("cur"), "next")
+    from loomtext.plans.generation import _checked_broadcast
+    succ = _checked_broadcast(successors.select(F.col("a").alias("cur"), "next"))
     for step in range(int(rounds)):
         stepped = state.join(succ, "cur", "left")
         active = F.col("live") & (F.size("gen") < F.col("L"))
@@ -244,7 +245,12 @@ def greedy_continue(prompts: DataFrame, successors: DataFrame, default_len: int
             F.when(grows, F.concat("gen", F.array("next"))).otherwise(F.col("gen")).alias("gen"),
             (F.col("live") & (~active | F.col("next").isNotNull())).alias("live"))
         if step % 4 == 3:
-            state = state.checkpoint()
+            # Persist first so the checkpoint writes the rows computed once.
+            kept = state.persist()
+            state = kept.checkpoint()
+            kept.unpersist()
+            if state.filter(F.col("live") & (F.size("gen") < F.col("L"))).limit(1).count() == 0:
+                break
     return state.select("prompt_id", F.when(F.size("gen") > 0, F.concat_ws(" ", F.col("p"), F.array_join("gen", " ")))
                         .otherwise(F.col("p")).alias("generated"), F.size("gen").cast("int").alias("new_tokens"))
 

@@ -36,6 +36,15 @@ def next_token_table(texts: DataFrame, text_col: str = "content", k: int = 50) -
               .select("a", F.transform("c", lambda x: F.struct(x["b"].alias("b"), x["n"].alias("n"))).alias("cands"))
 
 
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def _checked_broadcast(table: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a lookup table for broadcast only when its row count is within ``limit``."""
+    table = table.checkpoint()
+    return F.broadcast(table) if table.count() <= limit else table
+
+
 def _uniform(seed: int, prompt: str, step: F.Column) -> F.Column:
     bits = F.xxhash64(F.lit(seed), F.col(prompt), step)
     return F.shiftrightunsigned(bits, 11).cast("double") / F.lit(float(1 << 53))
@@ -59,7 +68,7 @@ def sample_continue(prompts: DataFrame, table: DataFrame, key: str = "prompt_id"
     state = state.withColumn("start", F.col("cur"))
     n_rounds = rounds if rounds is not None else (state.agg(F.max("L")).first()[0] or 0)
     checkpoint_root(spark)
-    succ = table.select(F.col("a").alias("cur"), "cands")
+    succ = _checked_broadcast(table.select(F.col("a").alias("cur"), "cands"))
     for step in range(int(n_rounds)):
         j = state.join(succ, "cur", "left")
         cands = F.slice(F.coalesce(F.col("cands"), F.array().cast("array<struct<b:string,n:bigint>>")), 1, top_k)
@@ -88,7 +97,12 @@ def sample_continue(prompts: DataFrame, table: DataFrame, key: str = "prompt_id"
             F.when(grows, F.concat("gen", F.array("__next"))).otherwise(F.col("gen")).alias("gen"),
             (F.col("live") & (~active | F.col("__next").isNotNull())).alias("live"))
         if step % 4 == 3:
-            state = state.checkpoint()
+            # Persist first so the checkpoint writes the rows computed once.
+            kept = state.persist()
+            state = kept.checkpoint()
+            kept.unpersist()
+            if state.filter(F.col("live") & (F.size("gen") < F.col("L"))).limit(1).count() == 0:
+                break
     return state.select(key, F.when(F.size("gen") > 0, F.concat_ws(" ", F.col("p"), F.array_join("gen", " ")))
                         .otherwise(F.col("p")).alias("generated"), F.size("gen").cast("int").alias("new_tokens"))
 
