@@ -29,13 +29,13 @@ def shape(word: Column) -> Column:
     return F.regexp_replace(s, r"(.)\1+", "$1$1")
 
 
-def token_features(tokens: DataFrame, key: list[str], gaz: DataFrame | None = None) -> DataFrame:
+def token_features(tokens: DataFrame, key: list[str], gaz: DataFrame | None = None, split: str = "regex") -> DataFrame:
     """(key..., pos, feats) from (key..., toks array) rows; one row per token."""
     n = F.size("toks")
     idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
     base = tokens.select(*key, "toks", F.transform("toks", lambda t: F.coalesce(t, F.lit(""))).alias("tk"))
     if gaz is not None:
-        base = gazetteer_marks(base, key, gaz)
+        base = gazetteer_marks(base, key, gaz, split)
     else:
         base = base.withColumn("gz", F.transform("tk", lambda t: F.lit("")))
 
@@ -63,10 +63,10 @@ def token_features(tokens: DataFrame, key: list[str], gaz: DataFrame | None = No
     return rows.select(*key, F.col("x.pos").alias("pos"), F.col("x.feats").alias("feats"))
 
 
-def gazetteer_marks(base: DataFrame, key: list[str], gaz: DataFrame) -> DataFrame:
+def gazetteer_marks(base: DataFrame, key: list[str], gaz: DataFrame, split: str = "regex") -> DataFrame:
     """Add ``gz``: per token 'B-X'/'I-X' when a gazetteer phrase of type X covers it, else 'O'."""
     from loomtext.plans.corpus_models import phrase_table
-    phrases = phrase_table(gaz)
+    phrases = phrase_table(gaz, split)
     max_len = phrases.agg(F.max("plen")).first()[0] or 1
     n = F.size("tk")
     win = F.transform(F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>")),
@@ -85,6 +85,32 @@ def gazetteer_marks(base: DataFrame, key: list[str], gaz: DataFrame) -> DataFram
     return joined.withColumn("gz", F.transform("tk", lambda t, i: F.coalesce(F.col("gm")[i], F.lit("O")))).drop("gm")
 
 
+def with_capitalised_extension(df: DataFrame, toks: str, tags: str) -> DataFrame:
+    """A capitalised token tagged 'O' right after an entity token (or a run of such tokens) continues it.
+
+    Linear: every token that is not a capitalised 'O' is an anchor; a run of
+    capitalised 'O' tokens takes the type of the anchor just before it,
+    found through the prefix count of anchors.
+    """
+    from loomtext.functions.text import prefix_offsets
+    n = F.size(F.col(tags))
+    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    capo, anch, cnt = "__capo", "__anch", "__cnt"
+    df = df.withColumn(capo, F.transform(idx, lambda i: F.coalesce(
+        (F.col(tags)[i] == "O") & F.col(toks)[i].rlike(r"^\p{Lu}"), F.lit(False))))
+    df = df.withColumn(anch, F.filter(idx, lambda i: ~F.col(capo)[i]))
+    df = df.withColumn(cnt, prefix_offsets(F.transform(F.col(capo), lambda c: F.when(c, 0).otherwise(1))))
+
+    def fix(t, i):
+        k = F.col(cnt)[i]
+        anchor_tag = F.get(F.col(tags), F.get(F.col(anch), k - 1))
+        extend = F.col(capo)[i] & (k > 0) & F.coalesce(anchor_tag.rlike("^[BI]-"), F.lit(False))
+        return F.when(extend, F.concat(F.lit("I-"), F.substring(anchor_tag, 3, 100))).otherwise(t)
+
+    fixed = F.when(F.col(tags).isNull(), F.col(tags)).otherwise(F.transform(F.col(tags), fix))
+    return df.withColumn(tags, fixed).drop(capo, anch, cnt)
+
+
 class TokenTaggerModel(ModelStage):
     """Fitted tagger: an MLlib ``PipelineModel`` saved beside its storage reference."""
 
@@ -130,16 +156,20 @@ class TokenTaggerModel(ModelStage):
                 raise ValueError(f"tagger storage reference {self.conf['storageRef']!r} does not match "
                                  f"the embeddings' {refs[0]!r}")
         toks = F.coalesce(F.col(tok_col), empty_annotations())
-        tagged = self.tag(df.select(key, F.transform(toks, lambda a: a["result"]).alias("toks")), [key])
+        tagged = self.tag(df.select(key, F.transform(toks, lambda a: a["result"]).alias("toks")), [key], "regex")
         joined = df.join(tagged.withColumnRenamed("predicted", "__tags"), key, "left")
         return joined.withColumn(self.output_col, F.zip_with(
             toks, F.coalesce(F.col("__tags"), F.array().cast("array<string>")),
             lambda a, t: annotation("named_entity", a["begin"], a["end"], F.coalesce(t, F.lit("O")), a["metadata"]))
         ).drop("__tags")
 
-    def tag(self, tokens: DataFrame, key: list[str]) -> DataFrame:
-        """(key..., predicted array<string>) from (key..., toks array<string>)."""
-        feats = token_features(tokens, key, self.tables.get("gazetteer"))
+    def tag(self, tokens: DataFrame, key: list[str], split: str | None = None) -> DataFrame:
+        """(key..., predicted array<string>) from (key..., toks array<string>).
+
+        ``split`` says how the tokens were cut ("space" for given token lists,
+        "regex" for pipeline tokens), so gazetteer phrases are cut alike.
+        """
+        feats = token_features(tokens, key, self.tables.get("gazetteer"), split or self.conf.get("phraseSplit", "regex"))
         scored = self.pipeline.transform(feats)
         labels = self.pipeline.stages[0].labels
         named = IndexToString(inputCol="prediction", outputCol="tag", labels=labels).transform(scored)
@@ -151,13 +181,16 @@ class TokenTaggerModel(ModelStage):
             F.concat(F.lit("B-"), F.substring(t, 3, 100))).otherwise(t))
         tags = grouped.select(*key, fixed.alias("predicted"))
         out = tokens.select(*key, "toks").join(tags, key, "left")
+        if self.conf.get("extendCapitalised", True):
+            out = with_capitalised_extension(out, "toks", "predicted")
         return out.select(*key, F.coalesce(F.col("predicted"), F.array().cast("array<string>")).alias("predicted"))
 
 
 def fit_tagger(sentences: DataFrame, key: list[str], gazetteer: DataFrame | None = None,
-               storage_ref: str | None = None, reg: float = 1e-3, max_iter: int = 40) -> TokenTaggerModel:
-    """Fit on (key..., toks, tags) rows with one tag per token."""
-    feats = token_features(sentences.select(*key, "toks"), key, gazetteer)
+               storage_ref: str | None = None, reg: float = 1e-3, max_iter: int = 40,
+               split: str = "space") -> TokenTaggerModel:
+    """Fit on (key..., toks, tags) rows with one tag per token (tokens cut as ``split`` says)."""
+    feats = token_features(sentences.select(*key, "toks"), key, gazetteer, split)
     gold = posexplode_rows(sentences, key, F.col("tags"), "pos", "tag")
     data = feats.join(gold, key + ["pos"]).cache()
     pipe = Pipeline(stages=[StringIndexer(inputCol="tag", outputCol="label", stringOrderType="alphabetAsc"),
@@ -165,5 +198,5 @@ def fit_tagger(sentences: DataFrame, key: list[str], gazetteer: DataFrame | None
                             LogisticRegression(maxIter=max_iter, regParam=reg, family="multinomial")])
     fitted = pipe.fit(data)
     # Scoring needs no label column, so keep the indexer only for its labels.
-    return TokenTaggerModel({"storageRef": storage_ref}, {}, {"labels": fitted.stages[0].labels},
+    return TokenTaggerModel({"storageRef": storage_ref, "phraseSplit": split}, {}, {"labels": fitted.stages[0].labels},
                             PipelineModel(stages=[fitted.stages[0]] + fitted.stages[1:]), gazetteer)

@@ -65,10 +65,18 @@ def spell_correct(spark: SparkSession, root: str, min_count: int = 3, max_distan
 # ---------------------------------------------------------------- gazetteer
 
 
-def phrase_table(gazetteer: DataFrame) -> DataFrame:
-    """Trimmed phrases cut into tokens; one entity per token sequence (the smallest)."""
+def phrase_table(gazetteer: DataFrame, split: str = "regex") -> DataFrame:
+    """Trimmed phrases cut into tokens; one entity per token sequence (the smallest).
+
+    ``split="regex"`` cuts phrases like texts are tokenized; ``split="space"``
+    cuts at white space, for token lists that keep punctuation attached.
+    """
     trimmed = gazetteer.select(F.trim(F.col("phrase")).alias("phrase"), "entity")
-    toks = trimmed.select(F.regexp_extract_all("phrase", F.lit(TOKEN_PATTERN), 0).alias("ptoks"), "entity")
+    if split == "space":
+        cut = F.filter(F.split(F.col("phrase"), r"\s+"), lambda t: F.length(t) > 0)
+    else:
+        cut = F.regexp_extract_all("phrase", F.lit(TOKEN_PATTERN), 0)
+    toks = trimmed.select(cut.alias("ptoks"), "entity")
     toks = toks.filter(F.size("ptoks") > 0)
     return toks.groupBy("ptoks").agg(F.min("entity").alias("entity")).select(
         "ptoks", "entity", F.size("ptoks").alias("plen"), F.col("ptoks")[0].alias("first"))

@@ -117,3 +117,8 @@ def test_sentiment_beats_majority_on_held_out(spark, sf001):
     r = out.agg(F.avg((F.col("label") == truth).cast("double")).alias("acc"),
                 F.avg((F.col("polarity") == 2).cast("double")).alias("pos")).first()
     assert r.acc >= 0.65 and r.acc >= max(r.pos, 1 - r.pos) + 0.10
+
+
+def test_tagger_entity_f1_on_held_out(spark, sf001):
+    from loomtext.plans.tagging_queries import entity_f1
+    assert entity_f1(spark, sf001) >= 0.65
