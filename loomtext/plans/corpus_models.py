@@ -276,7 +276,9 @@ def chat_prompts(conversations: DataFrame) -> DataFrame:
     rows = conversations.dropDuplicates()
     role = F.lower(F.trim(F.coalesce(F.col("role"), F.lit(""))))
     text = F.coalesce(F.col("text"), F.lit(""))
-    turns = rows.select("conv_id", F.struct(F.col("turn"), role.alias("role"), text.alias("text")).alias("t"))
+    # Turns sort ascending with a missing turn last, then by role and text.
+    turns = rows.select("conv_id", F.struct(F.col("turn").isNull().alias("no_turn"), F.col("turn"), role.alias("role"),
+                                            text.alias("text")).alias("t"))
     grouped = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list("t")).alias("ts"))
     body = F.array_join(F.transform("ts", lambda x: F.concat(F.lit("### "), x["role"], F.lit(":\n"), x["text"],
                                                              F.lit("\n"))), "")
@@ -317,3 +319,15 @@ def extractive_answers(items: DataFrame) -> DataFrame:
 
 def extractive_answer(spark: SparkSession, root: str) -> DataFrame:
     return extractive_answers(read_table(spark, root, "qa_items").select("qa_id", "context", "question"))
+
+
+# Reference SQL (DuckDB) for the chat prompts.
+CHAT_PROMPTS_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM conversations),
+t AS (SELECT conv_id, turn, lower(trim(coalesce(role, ''))) AS role, coalesce(text, '') AS text FROM d)
+SELECT conv_id,
+       string_agg('### ' || role || ':' || chr(10) || text || chr(10), '' ORDER BY turn, role, text)
+         || '### assistant:' || chr(10) AS prompt,
+       CAST(count(*) AS INTEGER) AS turns
+FROM t GROUP BY conv_id
+"""

@@ -89,3 +89,36 @@ SELECT CAST(date_trunc('month', requested_at) AS DATE) AS month, model_key,
        avg(CASE WHEN output_save = 'on' THEN 1.0 ELSE 0.0 END) AS save_share
 FROM r GROUP BY 1, 2
 """
+
+RUN_REQUEST_INTAKE_SQL = r"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM run_requests),
+k AS (SELECT DISTINCT spec_key FROM pipeline_specs),
+p AS (
+  SELECT r.*, lower(trim(input_type)) AS itype,
+         CASE WHEN num_partitions IS NULL THEN 1
+              WHEN regexp_full_match(trim(num_partitions), '[0-9]+') THEN TRY_CAST(trim(num_partitions) AS INTEGER)
+         END AS parts,
+         CASE WHEN df_fraction IS NULL THEN 100.0 ELSE TRY_CAST(trim(df_fraction) AS DOUBLE) END AS frac,
+         string_split(input_data, '/')[-1] AS fname,
+         (SELECT count(*) FROM k WHERE k.spec_key = r.model_key) > 0 AS known
+  FROM r),
+q AS (
+  SELECT *, CASE WHEN strpos(fname, '.') > 0 THEN lower(string_split(fname, '.')[-1]) ELSE '' END AS ext FROM p),
+v AS (
+  SELECT *, CASE
+      WHEN itype IS NULL OR itype NOT IN ('file', 'sql') THEN 'bad_input_type'
+      WHEN NOT known THEN 'unknown_model'
+      WHEN parts IS NULL OR parts < 1 OR parts > 1000 THEN 'bad_partitions'
+      WHEN frac IS NULL OR NOT (frac > 0 AND frac <= 100) THEN 'bad_fraction'
+      WHEN itype = 'file' AND ext NOT IN ('csv', 'txt', 'json', 'parquet', 'avro', 'orc', 'xls', 'xlsx') THEN 'bad_format'
+    END AS reason FROM q)
+SELECT request_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason,
+       CASE WHEN reason IS NULL THEN CASE WHEN itype = 'sql' THEN 'sql' ELSE ext END END AS input_format,
+       CASE WHEN reason IS NULL THEN parts END AS num_partitions,
+       CASE WHEN reason IS NULL THEN frac / 100.0 END AS fraction,
+       CASE WHEN reason IS NULL AND itype = 'file' AND output_save = 'on' THEN
+            model_key || '_processed_' ||
+            CASE WHEN save_parquet_only = 'on' THEN regexp_replace(fname, '\.[^.]*$', '') || '.parquet' ELSE fname END
+       END AS output_name
+FROM v
+"""

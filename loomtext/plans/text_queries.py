@@ -281,3 +281,36 @@ __all__ = [
     "token_label_table", "multi_column_assembly", "finish_annotations", "content_words_by_lang",
     "review_clean_lemmas", "review_terms_by_product", "bigram_counts", "tfidf_keywords",
 ]
+
+
+# Reference SQL (DuckDB) for jobs with an exact answer.
+CURRENT_REVIEWS_SQL = """SELECT DISTINCT ON (review_id) * FROM reviews ORDER BY review_id, ingested_at DESC"""
+
+BIGRAM_COUNTS_SQL = r"""
+WITH c AS (""" + CURRENT_REVIEWS_SQL + r"""),
+w AS (SELECT list_transform(list_filter(regexp_extract_all(coalesce(content, ''),
+             '[\p{L}\p{N}]+(?:[''.-][\p{L}\p{N}]+)*|[^\s\p{L}\p{N}]'), lambda x: regexp_matches(x, '\p{L}')),
+             lambda x: lower(x)) AS ws FROM c),
+p AS (SELECT ws[i] AS first, ws[i + 1] AS second FROM w, range(1, len(ws)) t(i)),
+g AS (SELECT first, second, count(*) AS count FROM p GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, first, second) AS INTEGER) AS rank, first, second, count
+FROM g ORDER BY rank LIMIT 100
+"""
+
+TFIDF_KEYWORDS_SQL = r"""
+WITH w AS (SELECT doc_id, unnest(list_transform(list_filter(regexp_extract_all(coalesce(text, ''),
+             '[\p{L}\p{N}]+(?:[''.-][\p{L}\p{N}]+)*|[^\s\p{L}\p{N}]'), lambda x: regexp_matches(x, '\p{L}')),
+             lambda x: lower(x))) AS word FROM documents),
+tf AS (SELECT doc_id, word, count(*) AS tf FROM w GROUP BY 1, 2),
+df AS (SELECT word, count(*) AS df FROM tf GROUP BY 1),
+n AS (SELECT count(*) AS n FROM documents),
+s AS (SELECT doc_id, word, tf * ln(n.n / df.df) AS score FROM tf JOIN df USING (word), n),
+r AS (SELECT doc_id, word, score, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS rank
+      FROM s WHERE score > 0)
+SELECT doc_id, CAST(rank AS INTEGER) AS rank, word, score FROM r WHERE rank <= 5
+"""
+
+TOKEN_LABEL_TABLE_SQL = """
+SELECT sent_id, CAST(i - 1 AS INTEGER) AS position, tokens[i] AS token, tags[i] AS tag
+FROM ner_sentences, range(1, greatest(len(tokens), len(tags)) + 1) t(i)
+"""
