@@ -1,0 +1,151 @@
+"""Batch inference with an exported model file (ONNX), as a pipeline stage.
+
+The file is shipped to every executor with ``SparkContext.addFile`` and
+loaded once per Python worker; rows reach it in Arrow batches through an
+iterator pandas function, so the per-batch cost is one ``run`` call.
+
+``export_logistic_onnx`` writes a logistic model (MatMul, Add, Sigmoid) as an
+ONNX file by encoding the protobuf messages directly, so a model fitted
+with Spark can be served the same way as one exported from elsewhere.
+"""
+
+from __future__ import annotations
+
+import os
+from typing import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from loomtext.operators.base import Stage
+
+_SESSIONS: dict = {}
+
+
+# ---- minimal protobuf encoding (wire format: varint = 0, length-delimited = 2)
+
+def _varint(n: int) -> bytes:
+    out = bytearray()
+    n &= (1 << 64) - 1
+    while True:
+        b = n & 0x7F
+        n >>= 7
+        if n:
+            out.append(b | 0x80)
+        else:
+            out.append(b)
+            return bytes(out)
+
+
+def _field_varint(num: int, value: int) -> bytes:
+    return _varint(num << 3) + _varint(value)
+
+
+def _field_bytes(num: int, value: bytes) -> bytes:
+    return _varint((num << 3) | 2) + _varint(len(value)) + value
+
+
+def _field_str(num: int, value: str) -> bytes:
+    return _field_bytes(num, value.encode("utf-8"))
+
+
+FLOAT = 1  # TensorProto.DataType.FLOAT
+
+
+def _tensor(name: str, dims: list[int], values: np.ndarray) -> bytes:
+    body = b"".join(_field_varint(1, d) for d in dims)
+    body += _field_varint(2, FLOAT)
+    body += _field_str(8, name)
+    body += _field_bytes(9, np.asarray(values, dtype="<f4").tobytes())
+    return body
+
+
+def _value_info(name: str, dims: list[int | str]) -> bytes:
+    shape = b""
+    for d in dims:
+        dim = _field_str(2, d) if isinstance(d, str) else _field_varint(1, d)
+        shape += _field_bytes(1, dim)
+    tensor_type = _field_varint(1, FLOAT) + _field_bytes(2, shape)
+    return _field_str(1, name) + _field_bytes(2, _field_bytes(1, tensor_type))
+
+
+def _node(op: str, inputs: list[str], outputs: list[str], name: str) -> bytes:
+    body = b"".join(_field_str(1, i) for i in inputs) + b"".join(_field_str(2, o) for o in outputs)
+    return body + _field_str(3, name) + _field_str(4, op)
+
+
+def logistic_onnx_bytes(coefficients: list[float], intercept: float) -> bytes:
+    """P(y=1 | x) = sigmoid(x . w + b) for inputs ``x`` of shape [N, D], as ONNX model bytes."""
+    d = len(coefficients)
+    graph = b"".join([
+        _field_bytes(1, _node("MatMul", ["x", "w"], ["xw"], "matmul")),
+        _field_bytes(1, _node("Add", ["xw", "b"], ["logit"], "add")),
+        _field_bytes(1, _node("Sigmoid", ["logit"], ["p"], "sigmoid")),
+        _field_str(2, "logistic"),
+        _field_bytes(5, _tensor("w", [d, 1], np.array(coefficients))),
+        _field_bytes(5, _tensor("b", [1], np.array([intercept]))),
+        _field_bytes(11, _value_info("x", ["n", d])),
+        _field_bytes(12, _value_info("p", ["n", 1])),
+    ])
+    opset = _field_str(1, "") + _field_varint(2, 13)
+    return _field_varint(1, 7) + _field_str(2, "loomtext") + _field_bytes(7, graph) + _field_bytes(8, opset)
+
+
+def write_bytes(spark, path: str, data: bytes) -> str:
+    """Write a small file through the Hadoop file system of ``path`` (local, HDFS, object stores)."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+    return path
+
+
+def export_logistic_onnx(spark, coefficients: list[float], intercept: float, path: str) -> str:
+    """Write the logistic model as an ONNX file at ``path``."""
+    return write_bytes(spark, path, logistic_onnx_bytes(coefficients, intercept))
+
+
+def _session(name: str):
+    if name not in _SESSIONS:
+        import onnxruntime as ort
+        from pyspark import SparkFiles
+        local = SparkFiles.get(name)
+        _SESSIONS[name] = ort.InferenceSession(local, providers=["CPUExecutionProvider"])
+    return _SESSIONS[name]
+
+
+class ImportedModelScorer(Stage):
+    """Scores an ``array<float>`` column with an ONNX model file; one output value per row.
+
+    Params: ``modelPath`` (file shipped with ``addFile``), ``inputCol``,
+    ``outputCol``, ``outputIndex`` (which output column to keep, default 0).
+    """
+
+    kind = "imported_model"
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        path = self.conf["modelPath"]
+        df.sparkSession.sparkContext.addFile(path)
+        name = os.path.basename(path)
+        index = int(self.conf.get("outputIndex", 0))
+
+        def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            sess = _session(name)
+            input_name = sess.get_inputs()[0].name
+            for vectors in batches:
+                if len(vectors) == 0:
+                    yield pd.Series([], dtype="float64")
+                    continue
+                x = np.stack([np.asarray(v, dtype=np.float32) for v in vectors])
+                out = sess.run(None, {input_name: x})[0]
+                yield pd.Series(out.reshape(len(vectors), -1)[:, index].astype("float64"))
+
+        fn = F.pandas_udf(score, T.DoubleType()).asNondeterministic()
+        return df.withColumn(self.output_col, fn(F.col(self.input_col)))
