@@ -188,3 +188,78 @@ def preset_continue_chat(spark: SparkSession, root: str) -> DataFrame:
     out = apply_spec(prompts, spec, registry)
     return out.select("conv_id", F.col("generation")[0]["result"].alias("generation"),
                       F.col("generation")[0]["metadata"]["new_tokens"].cast("int").alias("new_tokens"))
+
+
+def beam_continue(prompts: DataFrame, table: DataFrame, key: str = "prompt_id", text: str = "text",
+                  max_new: int = 50, beam_size: int = 3, top_k: int = 20, stop_tokens: tuple = (),
+                  rounds: int | None = None) -> DataFrame:
+    """Beam search over the word-pair model: (key, generated, new_tokens, log_prob).
+
+    Each round expands every live hypothesis by its top-k successors, scores
+    them by summed log-probability and keeps the ``beam_size`` best per
+    prompt (a ranked window over at most beam_size * k rows per prompt).
+    A hypothesis ends at a stop token, at ``max_new`` tokens, or at a token
+    without successors; the best finished or live hypothesis is returned.
+    """
+    from pyspark.sql import Window
+    spark = prompts.sparkSession
+    checkpoint_root(spark)
+    p = prompts.select(key, F.btrim(F.col(text), F.lit(WHITE_SPACE)).alias("p"))
+    last = F.lower(F.element_at(F.regexp_extract_all(F.col("p"), F.lit(TOKEN_PATTERN), 0), -1))
+    state = p.select(key, "p", F.when(F.length("p") > 0, last).alias("cur"),
+                     F.array().cast("array<string>").alias("gen"), F.lit(0.0).alias("logp"),
+                     (F.length("p") > 0).alias("live"))
+    succ = _checked_broadcast(table.select(F.col("a").alias("cur"), F.slice("cands", 1, top_k).alias("cands"),
+                                           F.aggregate(F.col("cands"), F.lit(0).cast("bigint"), lambda acc, c: acc + c["n"]).alias("tot")))
+    stops = list(stop_tokens)
+    rank = Window.partitionBy(key).orderBy(F.col("logp").desc(), F.array_join("gen", " "))
+    for step in range(int(rounds if rounds is not None else max_new)):
+        active = state.filter(F.col("live") & (F.size("gen") < max_new))
+        done = state.filter(~(F.col("live") & (F.size("gen") < max_new)))
+        j = active.join(succ, "cur", "left")
+        grown = explode_rows(j, [key, "p", "gen", "logp", "tot"], F.col("cands"), "c")
+        nxt = grown.select(key, "p", F.col("c.b").alias("cur"), F.concat("gen", F.array("c.b")).alias("gen"),
+                           (F.col("logp") + F.log(F.col("c.n") / F.col("tot"))).alias("logp"),
+                           (~F.col("c.b").isin(*stops) if stops else F.lit(True)).alias("live"))
+        dead_ends = j.filter(F.col("cands").isNull() | (F.size("cands") == 0)).select(
+            key, "p", "cur", "gen", "logp", F.lit(False).alias("live"))
+        pool = nxt.unionByName(dead_ends).unionByName(done)
+        state = pool.withColumn("__r", F.row_number().over(rank)).filter(F.col("__r") <= beam_size).drop("__r")
+        kept = state.persist()
+        state = kept.checkpoint()
+        kept.unpersist()
+        if state.filter(F.col("live") & (F.size("gen") < max_new)).limit(1).count() == 0:
+            break
+    best = state.withColumn("__r", F.row_number().over(rank)).filter(F.col("__r") == 1)
+    return best.select(key, F.when(F.size("gen") > 0, F.concat_ws(" ", F.col("p"), F.array_join("gen", " ")))
+                       .otherwise(F.col("p")).alias("generated"), F.size("gen").cast("int").alias("new_tokens"),
+                       F.col("logp").alias("log_prob"))
+
+
+def nucleus_filter(cands, top_p: float):
+    """Keep the smallest prefix of count-sorted candidates whose share reaches ``top_p``."""
+    total = F.aggregate(cands, F.lit(0.0), lambda acc, c: acc + c["n"].cast("double"))
+    cum = F.transform(cands, lambda c, i: F.aggregate(F.slice(cands, 1, i + 1), F.lit(0.0),
+                                                      lambda acc, x: acc + x["n"].cast("double")))
+    keep = F.size(F.filter(cum, lambda s: s < F.lit(top_p) * total)) + 1
+    return F.slice(cands, 1, keep)
+
+
+def chat_generate(spark: SparkSession, root: str, mode: str = "beam", beam_size: int = 3, top_p: float = 0.9,
+                  max_new: int = 30, stop_tokens: tuple = ("###",)) -> DataFrame:
+    """Answer each conversation's chat prompt with a word-pair chat model counted on the turns.
+
+    ``mode="beam"`` runs beam search; ``mode="nucleus"`` samples from the
+    top-p share of successors with hashed draws. Generation stops at a stop
+    token (by default the '#' that opens the next role header).
+    """
+    from loomtext.plans.corpus_models import chat_prompts
+    conversations = read_table(spark, root, "conversations")
+    table = next_token_table(conversations, "text", 20)
+    prompts = chat_prompts(conversations).select("conv_id", F.col("prompt").alias("text"))
+    stops = tuple(t for s in stop_tokens for t in ([s] + list(s)))
+    if mode == "beam":
+        return beam_continue(prompts, table, key="conv_id", max_new=max_new, beam_size=beam_size, stop_tokens=stops)
+    nucleus = table.select("a", nucleus_filter(F.col("cands"), top_p).alias("cands"))
+    out = sample_continue(prompts, nucleus, key="conv_id", max_new=max_new, temperature=1.0, top_k=1 << 20)
+    return out.withColumn("log_prob", F.lit(None).cast("double"))

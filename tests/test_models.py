@@ -128,3 +128,16 @@ def test_imported_model_scores_equal_spark_scores(spark, sf0001):
     from loomtext.plans.model_queries import imported_model_inference
     rows = imported_model_inference(spark, sf0001).collect()
     assert rows and all(abs(r.p_imported - r.p_spark) < 1e-4 for r in rows)
+
+
+def test_beam_search_picks_most_probable_path(spark):
+    import math
+    from loomtext.plans.generation import beam_continue
+    table = spark.createDataFrame(
+        [("a", [("b", 3), ("c", 1)]), ("b", [("c", 1)])],
+        "a string, cands array<struct<b:string,n:bigint>>")
+    prompts = spark.createDataFrame([(1, " x a "), (2, "")], "prompt_id long, text string")
+    got = {r.prompt_id: r for r in beam_continue(prompts, table, max_new=5, beam_size=2).collect()}
+    assert got[1].generated == "x a b c" and got[1].new_tokens == 2
+    assert abs(got[1].log_prob - math.log(0.75)) < 1e-9
+    assert got[2].generated == "" and got[2].new_tokens == 0
