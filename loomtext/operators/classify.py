@@ -101,3 +101,56 @@ def score_binary_text_classifier(model, df: DataFrame, text_col: str, keep: list
     p = vector_to_array("probability")[1]
     return scored.select(*keep, p.alias(f"{prefix}_p")).withColumn(
         f"{prefix}_pred", (F.col(f"{prefix}_p") > 0.5).cast("int"))
+
+
+class SequenceClassifierModel(ModelStage):
+    """Documents and tokens → one ``category`` annotation per document, from a fitted naive Bayes pipeline.
+
+    The MLlib pipeline (hashed token counts → multinomial naive Bayes) is
+    applied to each row's token results; the label names travel with the model.
+    """
+
+    kind = "bert_classifier"
+
+    def __init__(self, params=None, tables=None, values=None, pipeline=None):
+        super().__init__(params, tables, values)
+        self.pipeline = pipeline
+
+    def copy(self, extra=None):
+        return SequenceClassifierModel(dict(self.conf), dict(self.tables), dict(self.values), self.pipeline)
+
+    def with_params(self, params: dict):
+        conf = dict(self.conf)
+        conf.update(params)
+        return SequenceClassifierModel(conf, self.tables, self.values, self.pipeline)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        cols = self.input_cols
+        doc_col, tok_col = cols[0], cols[-1]
+        terms = F.transform(F.coalesce(F.col(tok_col), empty_annotations()), lambda a: F.lower(a["result"]))
+        labels = self.values["labels"]
+        scored = self.pipeline.transform(df.withColumn("__terms", terms))
+        probs = vector_to_array("probability")
+        best = F.col("prediction").cast("int")
+        label = F.element_at(F.array(*[F.lit(x) for x in labels]), best + 1)
+        first = F.get(F.coalesce(F.col(doc_col), empty_annotations()), 0)
+        meta = F.map_from_arrays(F.array(*[F.lit(x) for x in labels]), F.transform(probs, lambda p: p.cast("string")))
+        anno = F.array(annotation("category", first["begin"], first["end"], label,
+                                  F.map_concat(F.create_map(F.lit("sentence"), F.lit("0")), meta)))
+        has = F.size(F.coalesce(F.col(doc_col), empty_annotations())) > 0
+        out = scored.withColumn(self.output_col, F.when(has, anno).otherwise(empty_annotations()))
+        return out.drop("__terms", "__features", "rawPrediction", "probability", "prediction")
+
+
+def fit_sequence_classifier(train: DataFrame, text_col: str, label_col: str, features: int = 1 << 16,
+                            smoothing: float = 1.0, params: dict | None = None) -> SequenceClassifierModel:
+    """Multinomial naive Bayes on hashed lower-cased token counts; label names sorted."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.feature import StringIndexer
+    indexer = StringIndexer(inputCol=label_col, outputCol="label", stringOrderType="alphabetAsc").fit(train)
+    data = indexer.transform(train.select(word_tokens(F.col(text_col), "any").alias("__terms"), label_col))
+    tf = HashingTF(inputCol="__terms", outputCol="__features", numFeatures=features)
+    nb = NaiveBayes(featuresCol="__features", smoothing=smoothing, modelType="multinomial").fit(tf.transform(data))
+    return SequenceClassifierModel(dict(params or {}), {}, {"labels": list(indexer.labels)},
+                                   PipelineModel(stages=[tf, nb]))
