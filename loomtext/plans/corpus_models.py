@@ -215,58 +215,14 @@ def translation_fit(spark: SparkSession, root: str, rounds: int = 5) -> DataFram
 # ---------------------------------------------------------------- continuation
 
 
-def successor_table(cur: DataFrame) -> DataFrame:
-    """For each lower-cased token, the most frequent next token within a review (ties: smallest)."""
-    toks = cur.select(F.transform(F.coalesce(F.regexp_extract_all("content", F.lit(TOKEN_PATTERN), 0),
-                                             F.array().cast("array<string>")), F.lower).alias("w"))
-    n = F.size("w")
-    pairs = explode_rows(toks, [], F.when(n > 1, F.arrays_zip(
-        F.slice("w", 1, n - 1).alias("a"), F.slice("w", 2, n - 1).alias("b"))), "p")
-    counts = pairs.groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b")).agg(F.count(F.lit(1)).alias("n"))
-    best = counts.groupBy("a").agg(F.min_by("b", F.struct(-F.col("n"), F.col("b"))).alias("next"))
-    return best
-
-
-def greedy_continue(prompts: DataFrame, successors: DataFrame, default_len: int = 20) -> DataFrame:
-    """(prompt_id, generated, new_tokens) by repeated joins with the successor table.
-
-    Each round extends every unfinished prompt by one token; the state is
-    checkpointed every few rounds so the plan stays small.
-    """
-    spark = prompts.sparkSession
-    p = prompts.select("prompt_id", F.btrim(F.col("text"), F.lit(" \t\r\n\f\u000b")).alias("p"),
-                       F.coalesce(F.col("max_new_tokens"), F.lit(default_len)).alias("L"))
-    last = F.element_at(F.regexp_extract_all(F.col("p"), F.lit(TOKEN_PATTERN), 0), -1)
-    state = p.select("prompt_id", "p", "L", F.lower(F.when(F.length("p") > 0, last)).alias("cur"),
-                     F.array().cast("array<string>").alias("gen"), (F.length("p") > 0).alias("live"))
-    rounds = state.agg(F.max("L")).first()[0] or 0
-    checkpoint_root(spark)
-    from loomtext.plans.generation import _checked_broadcast
-    succ = _checked_broadcast(successors.select(F.col("a").alias("cur"), "next"))
-    for step in range(int(rounds)):
-        stepped = state.join(succ, "cur", "left")
-        active = F.col("live") & (F.size("gen") < F.col("L"))
-        grows = active & F.col("next").isNotNull()
-        state = stepped.select(
-            "prompt_id", "p", "L",
-            F.when(active, F.col("next")).otherwise(F.col("cur")).alias("cur"),
-            F.when(grows, F.concat("gen", F.array("next"))).otherwise(F.col("gen")).alias("gen"),
-            (F.col("live") & (~active | F.col("next").isNotNull())).alias("live"))
-        if step % 4 == 3:
-            # Persist first so the checkpoint writes the rows computed once.
-            kept = state.persist()
-            state = kept.checkpoint()
-            kept.unpersist()
-            if state.filter(F.col("live") & (F.size("gen") < F.col("L"))).limit(1).count() == 0:
-                break
-    return state.select("prompt_id", F.when(F.size("gen") > 0, F.concat_ws(" ", F.col("p"), F.array_join("gen", " ")))
-                        .otherwise(F.col("p")).alias("generated"), F.size("gen").cast("int").alias("new_tokens"))
-
-
-def prompt_continue_greedy(spark: SparkSession, root: str) -> DataFrame:
+def prompt_continue_greedy(spark: SparkSession, root: str, default_len: int = 20) -> DataFrame:
+    """Greedy continuation: the shared decoder at temperature 0 with one successor per token."""
+    from loomtext.plans.generation import next_token_table, sample_continue
     cur = load_current_reviews(spark, root, ["content"])
     prompts = read_table(spark, root, "prompts").filter(F.col("kind") == "completion")
-    return greedy_continue(prompts, successor_table(cur))
+    limit = F.coalesce(F.col("max_new_tokens"), F.lit(default_len))
+    return sample_continue(prompts, next_token_table(cur, "content", 1), max_new=limit, top_k=1,
+                           temperature=0.0, no_repeat_ngram=0)
 
 
 # ---------------------------------------------------------------- chat prompts

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loomtext.functions.annotations import annotation, empty_annotations
 from loomtext.functions.arrays import explode_rows
+from loomtext.functions.hashing import md5_prefix_int
 from loomtext.functions.text import TOKEN_PATTERN, WHITE_SPACE
 from loomtext.functions.topk import top_k_per_group
 from loomtext.operators.base import ModelStage
@@ -46,8 +47,59 @@ def _checked_broadcast(table: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> Dat
 
 
 def _uniform(seed: int, prompt: str, step: F.Column) -> F.Column:
-    bits = F.xxhash64(F.lit(seed), F.col(prompt), step)
-    return F.shiftrightunsigned(bits, 11).cast("double") / F.lit(float(1 << 53))
+    """Draw in [0, 1): md5 of 'seed:key:step', first 8 hex digits / 2^32 (same as ``_draw``)."""
+    text = F.concat_ws(":", F.lit(str(seed)), F.col(prompt).cast("string"), step.cast("string"))
+    return md5_prefix_int(text).cast("double") / F.lit(4294967296.0)
+
+
+def _draw(seed: int, key, step: int) -> float:
+    import hashlib
+    return int(hashlib.md5(f"{seed}:{key}:{step}".encode()).hexdigest()[:8], 16) / 4294967296.0
+
+
+def _decode_partition(shared, key: str, top_k: int, temperature: float, no_repeat_ngram: int, seed: int):
+    """mapInPandas body: decode every prompt of a batch against the broadcast next-token table.
+
+    Rows carry the trimmed prompt ``p``, its limit ``L`` and its last token
+    ``cur`` (lower-cased, cut on the JVM with the shared token pattern).
+    """
+    import pandas as pd
+
+    def decode(batches):
+        table = shared.value
+        for pdf in batches:
+            gens, counts = [], []
+            for k, text, limit, start in zip(pdf[key], pdf["p"], pdf["L"], pdf["cur"]):
+                cur = start if isinstance(start, str) else None
+                out = []
+                pairs = set()
+                step = 0
+                while cur is not None and len(out) < int(limit):
+                    cands = table.get(cur, [])[:top_k]
+                    if no_repeat_ngram == 2:
+                        cands = [c for c in cands if (cur, c[0]) not in pairs]
+                    if not cands:
+                        break
+                    if temperature <= 0:
+                        nxt = cands[0][0]
+                    else:
+                        weights = [float(n) ** (1.0 / temperature) for _, n in cands]
+                        target = _draw(seed, k, step) * sum(weights)
+                        acc, nxt = 0.0, cands[-1][0]
+                        for (b, _), w in zip(cands, weights):
+                            acc += w
+                            if acc > target:
+                                nxt = b
+                                break
+                    pairs.add((cur, nxt))
+                    out.append(nxt)
+                    cur = nxt
+                    step += 1
+                gens.append(text + " " + " ".join(out) if out else text)
+                counts.append(len(out))
+            yield pd.DataFrame({key: pdf[key], "generated": gens, "new_tokens": counts})
+    return decode
+
 
 
 def sample_continue(prompts: DataFrame, table: DataFrame, key: str = "prompt_id", text: str = "text",
@@ -66,9 +118,19 @@ def sample_continue(prompts: DataFrame, table: DataFrame, key: str = "prompt_id"
     state = p.select(key, "p", "L", F.lower(F.when(F.length("p") > 0, last)).alias("cur"),
                      F.array().cast("array<string>").alias("gen"), (F.length("p") > 0).alias("live"))
     state = state.withColumn("start", F.col("cur"))
-    n_rounds = rounds if rounds is not None else (state.agg(F.max("L")).first()[0] or 0)
     checkpoint_root(spark)
-    succ = _checked_broadcast(table.select(F.col("a").alias("cur"), "cands"))
+    small = table.checkpoint()
+    if small.count() <= MAX_BROADCAST_ROWS:
+        # Sequential decoding per prompt against a broadcast table: one pass, no rounds.
+        rows = small.select("a", F.transform("cands", lambda c: F.array(c["b"], c["n"].cast("string"))).alias("c"))
+        lookup = {r["a"]: [(b, int(n)) for b, n in r["c"]] for r in rows.toLocalIterator()}
+        shared = spark.sparkContext.broadcast(lookup)
+        key_type = prompts.schema[key].dataType.simpleString()
+        rows_in = state.select(key, "p", "L", "cur")
+        return rows_in.mapInPandas(_decode_partition(shared, key, top_k, temperature, no_repeat_ngram, seed),
+                                   f"{key} {key_type}, generated string, new_tokens int")
+    n_rounds = rounds if rounds is not None else (state.agg(F.max("L")).first()[0] or 0)
+    succ = small.select(F.col("a").alias("cur"), "cands")
     for step in range(int(n_rounds)):
         j = state.join(succ, "cur", "left")
         cands = F.slice(F.coalesce(F.col("cands"), F.array().cast("array<struct<b:string,n:bigint>>")), 1, top_k)
