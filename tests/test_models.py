@@ -141,3 +141,20 @@ def test_beam_search_picks_most_probable_path(spark):
     assert got[1].generated == "x a b c" and got[1].new_tokens == 2
     assert abs(got[1].log_prob - math.log(0.75)) < 1e-9
     assert got[2].generated == "" and got[2].new_tokens == 0
+
+
+def test_broadcast_decoding_equals_join_rounds(spark, monkeypatch):
+    from loomtext.plans import generation as g
+    # Made-up texts and prompts for the test.
+    texts = spark.createDataFrame([("the cat sat on the mat . the cat ran",), ("a cat sat . the dog sat on a mat",)],
+                                  "content string")
+    table = g.next_token_table(texts, "content", 5)
+    prompts = spark.createDataFrame([(1, "The", 6), (2, " a cat ", 4), (3, "", 3), (4, "zebra", 2)],
+                                    "prompt_id long, text string, n int")
+    fast = {r.prompt_id: (r.generated, r.new_tokens)
+            for r in g.sample_continue(prompts, table, max_new=F.col("n"), temperature=0.7, seed=3).collect()}
+    monkeypatch.setattr(g, "MAX_BROADCAST_ROWS", -1)
+    slow = {r.prompt_id: (r.generated, r.new_tokens)
+            for r in g.sample_continue(prompts, table, max_new=F.col("n"), temperature=0.7, seed=3).collect()}
+    assert fast == slow
+    assert fast[3] == ("", 0) and fast[4] == ("zebra", 0)
