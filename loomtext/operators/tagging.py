@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from loomtext.functions.arrays import explode_rows, posexplode_rows
 from loomtext.operators.base import ModelStage
 
-FEATURES = 1 << 17
+FEATURES = 1 << 16
 
 
 def shape(word: Column) -> Column:
