@@ -158,3 +158,12 @@ def test_broadcast_decoding_equals_join_rounds(spark, monkeypatch):
             for r in g.sample_continue(prompts, table, max_new=F.col("n"), temperature=0.7, seed=3).collect()}
     assert fast == slow
     assert fast[3] == ("", 0) and fast[4] == ("zebra", 0)
+
+
+def test_loading_a_model_that_was_never_saved_fails(spark, tmp_path):
+    import pytest
+    from loomtext.operators.persist import ModelBundle, load_model
+    with pytest.raises(FileNotFoundError):
+        ModelBundle.load(spark, str(tmp_path), "no_such_model", "en", ["encoder", "classifier"])
+    with pytest.raises(FileNotFoundError):
+        load_model(spark, str(tmp_path), "no_such_model", "xx")
