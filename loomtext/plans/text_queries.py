@@ -217,12 +217,13 @@ def clean_lemma_registry(spark: SparkSession, root: str) -> ModelRegistry:
 
 
 def clean_lemmas_frame(spark: SparkSession, root: str, reviews: DataFrame | None = None,
-                       spec_key: str = "clean_tokens") -> DataFrame:
-    """The stored ``clean_tokens`` spec applied to review content: (review_id, lemmas)."""
+                       spec_key: str = "clean_tokens", keep: tuple = ()) -> DataFrame:
+    """The stored ``clean_tokens`` spec applied to review content: (review_id, *keep, lemmas)."""
     spec = load_spec(spark, read_table(spark, root, "pipeline_specs"), spec_key)
-    cur = reviews if reviews is not None else load_current_reviews(spark, root, ["content"])
-    out = apply_spec(cur.select("review_id", "content"), spec, clean_lemma_registry(spark, root))
-    return out.select("review_id", F.coalesce(F.col("lemmas"), F.array().cast("array<string>")).alias("lemmas"))
+    cur = reviews if reviews is not None else load_current_reviews(spark, root, ["content", *keep])
+    out = apply_spec(cur.select("review_id", *keep, "content"), spec, clean_lemma_registry(spark, root))
+    return out.select("review_id", *keep,
+                      F.coalesce(F.col("lemmas"), F.array().cast("array<string>")).alias("lemmas"))
 
 
 def review_clean_lemmas(spark: SparkSession, root: str) -> DataFrame:
@@ -236,10 +237,9 @@ def review_terms_by_product(spark: SparkSession, root: str, k: int = 20) -> Data
     map-side aggregation; the per-product rank uses a partial group limit,
     so the product holding a tenth of all reviews is not one hot task.
     """
-    cur = load_current_reviews(spark, root, ["product_code", "content"])
-    lemmas = clean_lemmas_frame(spark, root, cur)
-    per_review = explode_rows(lemmas.join(cur.select("review_id", "product_code"), "review_id"),
-                              ["product_code", "review_id"], F.col("lemmas"), "lemma")
+    # product_code rides through the spec's stages, so no join back is needed.
+    lemmas = clean_lemmas_frame(spark, root, keep=("product_code",))
+    per_review = explode_rows(lemmas, ["product_code", "review_id"], F.col("lemmas"), "lemma")
     counted = per_review.groupBy("product_code", "review_id", "lemma").agg(F.count(F.lit(1)).alias("n"))
     per_product = counted.groupBy("product_code", "lemma").agg(
         F.sum("n").alias("count"), F.count(F.lit(1)).alias("reviews"))
