@@ -82,7 +82,8 @@ def ledger(docs: DataFrame, rules: dict[str, str] | None = None, text: str = "te
 
     Columns of ``docs`` named like a measurement are replaced. At most 63 rules.
     """
-    bits = F.lit(0).cast("long")
+    # Always 0. A row number can't be moved, so later filters read the bits instead of working them out again per word.
+    bits = F.when(F.monotonically_increasing_id() < 0, F.lit(1)).otherwise(F.lit(0)).cast("long")
     for k, condition in enumerate((rules or RULES).values()):
         bits = bits + F.when(F.expr(condition), F.lit(1 << k).cast("long")).otherwise(F.lit(0).cast("long"))
     return measure(docs, text).withColumn("failed_bits", bits)
