@@ -28,7 +28,8 @@ def components(edges: DataFrame) -> DataFrame:
     Loops, repeated edges and either direction are allowed. Each round is written to the shared work folder, so a lost
     executor costs one round. The rounds grow with the logarithm of the longest path.
     """
-    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = stored(edges.where("a != b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     seen = None
     while True:
         edges = stored(_small_star(_large_star(edges)).distinct(), "components")
