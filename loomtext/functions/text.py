@@ -101,8 +101,8 @@ def _sentence_break_pattern(abbreviations) -> str:
         stem = word[:-1] if word.endswith(".") else word
         stems.append("".join("\\" + ch if not ch.isalnum() else ch for ch in stem))
     not_abbr = "(?<!(?<!\\p{L})(?:" + "|".join(stems) + "))" if stems else ""
-    not_initial = "(?<!(?<!\\p{L})\\p{L})"
-    # '.' after an abbreviation or a single letter does not end a sentence;
+    not_initial = "(?<!(?<![\\p{L}'\u2019-])\\p{L})"
+    # '.' after an abbreviation or a letter of its own (not the t of "can't") does not end a sentence;
     # '!' and '?' always do when white space or the end follows.
     return "(" + "(?:" + not_abbr + not_initial + "\\.)" + "|[!?]" + ")(?=\\s|$)|(\\r\\n|\\r|\\n)"
 

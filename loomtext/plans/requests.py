@@ -27,6 +27,10 @@ def extension(path: Column) -> Column:
     return F.when(F.instr(name, ".") > 0, F.lower(F.element_at(F.split(name, r"\.", -1), -1))).otherwise(F.lit(""))
 
 
+#: A plain decimal number. A cast alone would also take Java's suffixes, as in "50d".
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def check_requests(requests: DataFrame, spec_keys: DataFrame) -> DataFrame:
     """One outcome per distinct ``request_id`` (copies share it)."""
     reqs = requests.dropDuplicates(["request_id"])
@@ -37,7 +41,8 @@ def check_requests(requests: DataFrame, spec_keys: DataFrame) -> DataFrame:
     parts = F.when(F.col("num_partitions").isNull(), F.lit(1)).otherwise(
         F.when(parts_text.rlike("^[0-9]+$"), parts_text.try_cast("int")))
     frac_text = F.trim(F.col("df_fraction"))
-    frac = F.when(F.col("df_fraction").isNull(), F.lit(100.0)).otherwise(frac_text.try_cast("double"))
+    frac = F.when(F.col("df_fraction").isNull(), F.lit(100.0)).otherwise(
+        F.when(frac_text.rlike(NUMBER), frac_text.try_cast("double")))
     ext = extension(F.col("input_data"))
     reason = (
         F.when(~F.coalesce(itype.isin("file", "sql"), F.lit(False)), F.lit("bad_input_type"))

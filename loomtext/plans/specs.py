@@ -61,7 +61,7 @@ def current_specs(specs: DataFrame) -> DataFrame:
 
 def _known_name(name_col):
     exact = F.lit(False)
-    for k in EXACT_KINDS + tuple(ALIASES):
+    for k in EXACT_KINDS:
         exact = exact | (name_col == k)
     prefix = F.lit(False)
     for k in PREFIX_KINDS:

@@ -39,6 +39,13 @@ def committed_snapshots(spark: SparkSession, table: str) -> list[int]:
     return sorted(versions)
 
 
+def next_snapshot(spark: SparkSession, table: str) -> int:
+    """A number after every snapshot folder there is, so one that a stopped merge left half-written blocks nothing."""
+    fs, root, _ = _fs(spark, table)
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    return 1 + max([int(n.split("-", 1)[1]) for n in names if n.startswith("snapshot-")], default=0)
+
+
 def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
     versions = committed_snapshots(spark, table)
     if not versions:
@@ -58,8 +65,7 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, key: str, ver
     current = read_current(spark, table, batch.schema)
     rows = batch if current is None else current.select(*batch.columns).unionByName(batch)
     merged = latest_per_key(rows, key, version)
-    versions = committed_snapshots(spark, table)
-    nxt = (versions[-1] + 1) if versions else 1
+    nxt = next_snapshot(spark, table)
     merged.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/snapshot-{nxt:08d}")
     return nxt
 

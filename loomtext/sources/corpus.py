@@ -36,5 +36,5 @@ def letter_run_filter(text_col: str = "text", run: int = DEFAULT_RUN):
 def convert_dump(spark: SparkSession, root: str, target: str, run: int = DEFAULT_RUN) -> DataFrame:
     """Kept articles of the dump written as exactly one Parquet file at ``target``."""
     kept = read_dump(spark, root).filter(letter_run_filter("text", run))
-    kept.coalesce(1).write.mode("overwrite").parquet(target)
+    kept.repartition(1).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

@@ -114,9 +114,8 @@ def stream_daily_word_counts(spark: SparkSession, source: str, schema: StructTyp
 
 def merge_from_scratch(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Write ``rows`` as the next snapshot of the keyed state (days that closed are left out)."""
-    from loomtext.plans.upsert import committed_snapshots
-    versions = committed_snapshots(spark, table)
-    nxt = (versions[-1] + 1) if versions else 1
+    from loomtext.plans.upsert import next_snapshot
+    nxt = next_snapshot(spark, table)
     rows.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/snapshot-{nxt:08d}")
 
 
@@ -141,10 +140,8 @@ def stream_request_intake(spark: SparkSession, source: str, schema: StructType,
     """Judge each request_id once on first arrival; append outcomes to a Parquet sink."""
     from loomtext.plans.requests import check_requests
     keys = specs.select("spec_key").distinct()
-    # Copies share request_id and requested_at, so they arrive within the
-    # watermark delay and the de-duplication state stays bounded.
-    raw = _stream(spark, source, schema).withColumn("__event_ts", F.col("requested_at").cast("timestamp"))
-    stream = raw.withWatermark("__event_ts", "1 day").dropDuplicates(["request_id", "__event_ts"]).drop("__event_ts")
+    # Copies are told apart from new requests by what the sink holds, however late they arrive.
+    stream = _stream(spark, source, schema)
 
     def per_batch(batch: DataFrame, _batch_id: int):
         done = batch.sparkSession.read.parquet(sink).select("request_id") if _has_rows(batch.sparkSession, sink) else None

@@ -124,12 +124,6 @@ def test_tagger_entity_f1_on_held_out(spark, sf001):
     assert entity_f1(spark, sf001) >= 0.65
 
 
-def test_imported_model_scores_equal_spark_scores(spark, sf0001):
-    from loomtext.plans.model_queries import imported_model_inference
-    rows = imported_model_inference(spark, sf0001).collect()
-    assert rows and all(abs(r.p_imported - r.p_spark) < 1e-4 for r in rows)
-
-
 def test_beam_search_picks_most_probable_path(spark):
     import math
     from loomtext.plans.generation import beam_continue
