@@ -26,41 +26,30 @@ STEP4 = (
 )
 
 
-def _is_consonant(word: str, i: int) -> bool:
-    ch = word[i]
-    if ch in "aeiou":
-        return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(word, i - 1)
-    return True
+def _consonants(word: str) -> list[bool]:
+    """Whether each letter is a consonant; 'y' is one at the start and after a vowel."""
+    found: list[bool] = []
+    for ch in word:
+        found.append(not found or not found[-1] if ch == "y" else ch not in "aeiou")
+    return found
 
 
 def measure(stem: str) -> int:
     """m in [C](VC)^m[V]."""
-    m = 0
-    prev_vowel = False
-    for i in range(len(stem)):
-        vowel = not _is_consonant(stem, i)
-        if prev_vowel and not vowel:
-            m += 1
-        prev_vowel = vowel
-    return m
+    found = _consonants(stem)
+    return sum(b and not a for a, b in zip(found, found[1:]))
 
 
 def _has_vowel(stem: str) -> bool:
-    return any(not _is_consonant(stem, i) for i in range(len(stem)))
+    return not all(_consonants(stem))
 
 
 def _double_consonant(word: str) -> bool:
-    return len(word) >= 2 and word[-1] == word[-2] and _is_consonant(word, len(word) - 1)
+    return len(word) >= 2 and word[-1] == word[-2] and _consonants(word)[-1]
 
 
 def _cvc(word: str) -> bool:
-    n = len(word)
-    if n < 3:
-        return False
-    return (_is_consonant(word, n - 1) and not _is_consonant(word, n - 2) and _is_consonant(word, n - 3)
-            and word[-1] not in "wxy")
+    return _consonants(word)[-3:] == [True, False, True] and word[-1] not in "wxy"
 
 
 def _longest(word: str, suffixes):

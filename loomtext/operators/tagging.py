@@ -105,7 +105,7 @@ def with_capitalised_extension(df: DataFrame, toks: str, tags: str) -> DataFrame
         k = F.col(cnt)[i]
         anchor_tag = F.get(F.col(tags), F.get(F.col(anch), k - 1))
         extend = F.col(capo)[i] & (k > 0) & F.coalesce(anchor_tag.rlike("^[BI]-"), F.lit(False))
-        return F.when(extend, F.concat(F.lit("I-"), F.substring(anchor_tag, 3, 100))).otherwise(t)
+        return F.when(extend, F.concat(F.lit("I-"), F.substr(anchor_tag, F.lit(3)))).otherwise(t)
 
     fixed = F.when(F.col(tags).isNull(), F.col(tags)).otherwise(F.transform(F.col(tags), fix))
     return df.withColumn(tags, fixed).drop(capo, anch, cnt)
@@ -177,8 +177,8 @@ class TokenTaggerModel(ModelStage):
         raw = F.transform("pt", lambda x: x["tag"])
         # An inside tag that follows 'O' or another type opens its entity.
         fixed = F.transform(raw, lambda t, i: F.when(
-            t.startswith("I-") & ((i == 0) | (F.substring(F.get(raw, i - 1), 3, 100) != F.substring(t, 3, 100))),
-            F.concat(F.lit("B-"), F.substring(t, 3, 100))).otherwise(t))
+            t.startswith("I-") & ((i == 0) | (F.substr(F.get(raw, i - 1), F.lit(3)) != F.substr(t, F.lit(3)))),
+            F.concat(F.lit("B-"), F.substr(t, F.lit(3)))).otherwise(t))
         tags = grouped.select(*key, fixed.alias("predicted"))
         out = tokens.select(*key, "toks").join(tags, key, "left")
         if self.conf.get("extendCapitalised", True):

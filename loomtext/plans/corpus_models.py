@@ -32,22 +32,28 @@ def deletion_keys(word, max_deletes: int = 2):
     return keys
 
 
-def spell_corrections(words: DataFrame, min_count: int = 3, max_distance: int = 2) -> DataFrame:
-    """(word, count, correction, distance) for every word below ``min_count``.
+def spell_candidates(counts: DataFrame, min_count: int = 3, max_distance: int = 2) -> DataFrame:
+    """(word, cand, cand_count, distance) for the words below ``min_count`` of (word, count) rows.
 
     Candidates come from the symmetric-delete scheme: two words within edit
     distance d share a string reachable by at most d deletions from each,
     so an equi-join on deletion keys finds every candidate exactly; each
     pair is then checked with ``levenshtein``.
     """
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     vocab = counts.filter(F.col("count") >= min_count)
     rare = counts.filter(F.col("count") < min_count)
     v_keys = explode_rows(vocab, [F.col("word").alias("cand"), F.col("count").alias("cand_count")],
                           deletion_keys(F.col("word"), max_distance), "key")
     r_keys = explode_rows(rare, ["word"], deletion_keys(F.col("word"), max_distance), "key")
     pairs = r_keys.join(v_keys, "key").select("word", "cand", "cand_count").dropDuplicates(["word", "cand"])
-    scored = pairs.withColumn("distance", F.levenshtein("word", "cand")).filter(F.col("distance") <= max_distance)
+    return pairs.withColumn("distance", F.levenshtein("word", "cand")).filter(F.col("distance") <= max_distance)
+
+
+def spell_corrections(words: DataFrame, min_count: int = 3, max_distance: int = 2) -> DataFrame:
+    """(word, count, correction, distance) for every word below ``min_count``."""
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    rare = counts.filter(F.col("count") < min_count)
+    scored = spell_candidates(counts, min_count, max_distance)
     best = scored.groupBy("word").agg(F.min_by(F.struct("cand", "distance"), F.struct(
         F.col("distance"), -F.col("cand_count"), F.col("cand"))).alias("b"))
     out = rare.join(best, "word", "left")
@@ -62,6 +68,43 @@ def spell_correct(spark: SparkSession, root: str, min_count: int = 3, max_distan
     return spell_corrections(words, min_count, max_distance)
 
 
+def checked_texts(texts: DataFrame, key: str, text_col: str, min_count: int = 3, max_distance: int = 2) -> DataFrame:
+    """(key, checked, corrections): the tokens of each text with its rare words corrected in place.
+
+    Among the closest frequent words, the one that stands most often beside the same neighbours is taken, then the most
+    frequent. Only rare words and their neighbours are joined, each at most ``min_count`` - 1 times in all texts.
+    """
+    toks = texts.select(key, F.coalesce(F.regexp_extract_all(text_col, F.lit(TOKEN_PATTERN), 0),
+                                        F.array().cast("array<string>")).alias("toks"))
+    low = toks.select(key, F.transform("toks", F.lower).alias("low"))
+    beside = low.select(key, F.transform("low", lambda t, i: F.struct(
+        t.alias("token"), F.get("low", i - 1).alias("before"), F.get("low", i + 1).alias("after"))).alias("beside"))
+    rows = posexplode_rows(beside, [key], F.col("beside"), "pos", "x").select(key, "pos", "x.*")
+    counts = rows.filter(F.col("token").rlike(r"^\p{L}+$")).groupBy(F.col("token").alias("word")).agg(
+        F.count(F.lit(1)).alias("count"))
+    found = spell_candidates(counts, min_count, max_distance)
+    nearest = found.groupBy("word").agg(F.min("distance").alias("distance"))
+    found = found.join(nearest, ["word", "distance"]).select(F.col("word").alias("token"), "cand", "cand_count")
+    pairs = rows.filter(F.col("after").isNotNull()).groupBy("token", "after").agg(F.count(F.lit(1)).alias("n"))
+    options = rows.join(found, "token").join(
+        pairs.select(F.col("token").alias("before"), F.col("after").alias("cand"), F.col("n").alias("n_before")),
+        ["before", "cand"], "left").join(
+        pairs.select(F.col("token").alias("cand"), "after", F.col("n").alias("n_after")), ["cand", "after"], "left")
+    near = F.coalesce("n_before", F.lit(0)) + F.coalesce("n_after", F.lit(0))
+    chosen = options.groupBy(key, "pos").agg(F.min_by("cand", F.struct(-near, -F.col("cand_count"), "cand")).alias("w"))
+    fixes = chosen.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("pos", "w"))).alias("fixes"))
+    return toks.join(fixes, key, "left").select(
+        key, F.when(F.col("fixes").isNull(), F.col("toks")).otherwise(
+            F.transform("toks", lambda t, i: F.coalesce(F.col("fixes")[i], t))).alias("checked"),
+        F.coalesce(F.size("fixes"), F.lit(0)).cast("int").alias("corrections"))
+
+
+def review_spell_check(spark: SparkSession, root: str, min_count: int = 3, max_distance: int = 2) -> DataFrame:
+    """Current reviews as tokens, with rare words corrected by what stands beside them."""
+    cur = load_current_reviews(spark, root, ["content"]).select("review_id", "content")
+    return checked_texts(cur, "review_id", "content", min_count, max_distance)
+
+
 # ---------------------------------------------------------------- gazetteer
 
 
@@ -262,7 +305,7 @@ def extractive_answers(items: DataFrame) -> DataFrame:
     hits = q.join(terms, ["ctx", "term"]).join(idf, "term")
     scores = hits.groupBy("qa_id", "ctx", "sentence").agg(F.sum("idf").alias("score"))
     best = scores.groupBy("qa_id").agg(F.min_by(F.struct("sentence", "score"), F.struct(
-        -F.col("score"), F.col("sentence"))).alias("b"))
+        -F.round("score", 9), F.col("sentence"))).alias("b"))  # sums of doubles vary with their order
     spans = sents.select("ctx", "sentence", "begin", "end", "text")
     picked = best.select("qa_id", F.col("b.sentence").alias("sentence"), F.col("b.score").alias("score"))
     base = items.select("qa_id", F.xxhash64("context").alias("ctx"))

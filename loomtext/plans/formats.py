@@ -35,6 +35,13 @@ def txt_as_csv_scan(spark: SparkSession, root: str, delimiter: str = "|") -> Dat
     return files.read(spark, folder, rows.schema, delimiter=delimiter)
 
 
+def csv_inferred_types(spark: SparkSession, root: str, delimiter: str = ",") -> DataFrame:
+    """Delimited files that carry no schema: each column is given the type that all its values have."""
+    folder = work_path(spark, "wtext-untyped") + ".csv"
+    files.write(read_table(spark, root, "wtext_rows"), folder, delimiter=delimiter)
+    return files.read(spark, folder, delimiter=delimiter)
+
+
 def json_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return round_trip(spark, read_table(spark, root, "wiki_dump"), "json", "wiki-json")
 

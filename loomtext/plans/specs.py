@@ -28,6 +28,8 @@ EXACT_KINDS = (
     "universal_sentence_encoder", "sentiment_dl_model", "bert_for_sequence_classification",
     "bert_sequence_classifier", "bert_classifier", "ner_converter", "ner_dl",
 )
+# The model (name, language) of a stage that names none.
+DEFAULT_MODELS = {"language_detector": ("ld_wiki_229", "xx")}
 # Alternative names accepted for the same kinds.
 ALIASES = {"ner_dl_model": "ner_dl", "pretrained": "word_embeddings"}
 
@@ -142,7 +144,7 @@ def _model_name(kind: str, name: str, params: dict) -> str:
     for key in ("model_name", "pretrained_model", "pretrained"):
         if params.get(key):
             return params[key]
-    return name
+    return DEFAULT_MODELS.get(kind, (name,))[0]
 
 
 def build_stage(name: str, params: dict, registry: ModelRegistry | None):
@@ -163,7 +165,7 @@ def build_stage(name: str, params: dict, registry: ModelRegistry | None):
     if kind == "stemmer":
         return Stemmer(params)
     model_name = _model_name(kind, name, params)
-    lang = params.get("lang", "en")
+    lang = params.get("lang") or DEFAULT_MODELS.get(kind, (name, "en"))[1]
     if registry is None:
         raise KeyError(f"stage {name!r} needs model {model_name!r} but no model registry was given")
     model = registry.get(model_name, lang)

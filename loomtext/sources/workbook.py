@@ -17,6 +17,7 @@ import zipfile
 from xml.sax.saxutils import escape
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,10 +64,20 @@ def _col_letters(i: int) -> str:
     return out
 
 
+# Characters that XML can't hold are written as _xHHHH_, and so is the start of text that looks like that.
+_UNWRITABLE = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_WRITTEN = re.compile("_x([0-9A-Fa-f]{4})_")
+
+
 def _text(value: str) -> str:
+    value = _UNWRITABLE.sub(lambda m: f"_x{ord(m[0]):04X}_", value)
     return escape(value).replace("\r", "&#13;").replace("\t", "&#9;")
 
 
+def _plain(value: str) -> str:
+    return _WRITTEN.sub(lambda m: chr(int(m[1], 16)), value)
+
+
 def _cell(ref: str, value, numeric: bool) -> str:
     if value is None or (isinstance(value, float) and value != value and not numeric):
         return ""
@@ -75,7 +86,7 @@ def _cell(ref: str, value, numeric: bool) -> str:
             if value != value:
                 return ""
             return f'<c r="{ref}"><v>{repr(float(value))}</v></c>'
-        return f'<c r="{ref}"><v>{int(value)}</v></c>'
+        return f'<c r="{ref}"><v>{value}</v></c>'
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{_text(str(value))}</t></is></c>'
 
 
@@ -144,17 +155,18 @@ def write_workbooks(df: DataFrame, folder: str, mode: str = "overwrite", sheet_r
                 fh.write(data)
             written.append((name, len(rows)))
 
-        for pdf in batches:
-            pending.extend(pdf.astype(object).where(pdf.notna(), None).itertuples(index=False, name=None))
+        for batch in batches:
+            pending.extend(zip(*[c.to_pylist() for c in batch.columns], strict=True))
             while len(pending) >= sheet_rows:
                 flush(pending[:sheet_rows], index)
                 pending = pending[sheet_rows:]
                 index += 1
         if pending:
             flush(pending, index)
-        yield pd.DataFrame(written, columns=["path", "rows"])
+        yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in written], pa.string()),
+                                          pa.array([k for _, k in written], pa.int64())], ["path", "rows"])
 
-    done = df.mapInPandas(write_partition, "path string, rows long").collect()
+    done = df.mapInArrow(write_partition, "path string, rows long").collect()
     return [r["path"] for r in done]
 
 
@@ -177,7 +189,7 @@ def parse_workbook(data: bytes) -> list[list]:
         if "xl/sharedStrings.xml" in zf.namelist():
             root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
             for si in root.iter(f"{ns}si"):
-                shared.append("".join(t.text or "" for t in si.iter(f"{ns}t")))
+                shared.append(_plain("".join(t.text or "" for t in si.iter(f"{ns}t"))))
         sheet_name = next((n for n in zf.namelist() if n.startswith("xl/worksheets/sheet")), None)
         if sheet_name is None:
             return []
@@ -192,7 +204,7 @@ def parse_workbook(data: bytes) -> list[list]:
                 kind = c.get("t")
                 if kind == "inlineStr":
                     is_ = c.find(f"{ns}is")
-                    val = "".join(t.text or "" for t in is_.iter(f"{ns}t")) if is_ is not None else ""
+                    val = _plain("".join(t.text or "" for t in is_.iter(f"{ns}t"))) if is_ is not None else ""
                 elif kind == "s":
                     v = c.find(f"{ns}v")
                     val = shared[int(v.text)] if v is not None and v.text is not None else None

@@ -62,11 +62,14 @@ def stream_daily_word_counts(spark: SparkSession, source: str, schema: StructTyp
 
     State holds, per review_id, the words of its accepted row with the
     latest ingestion, but only for days still open: once the stream has
-    passed a day's end plus the lateness limit, that day's counts are final,
-    written to ``closed`` and left out of the state.
-    Returns the final counts and the number of dropped late rows.
+    passed a day's end plus the lateness limit, that day's rows move to
+    ``closed``, which batches never read. The final counts take each review's
+    latest row from both, so a later version on another day replaces one
+    whose day has closed.
+    Returns the final counts and the number of dropped late rows, which is
+    stored beside ``closed`` batch by batch and so outlives a restart.
     """
-    dropped = {"rows": 0}
+    late = f"{closed.rstrip('/')}-late"
 
     def per_batch(batch: DataFrame, _batch_id: int):
         s = batch.sparkSession
@@ -74,7 +77,8 @@ def stream_daily_word_counts(spark: SparkSession, source: str, schema: StructTyp
         limit = (F.unix_date(day).cast("long") + 1 + late_days) * 86_400_000_000
         tagged = batch.select("review_id", "ingested_at", "content", day.alias("day"),
                               (epoch_micros(F.col("ingested_at")) <= limit).alias("ok"))
-        dropped["rows"] += tagged.filter(~F.col("ok")).count()
+        tagged.filter(~F.col("ok")).agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+            f"{late}/batch-{_batch_id:08d}")
         accepted = tagged.filter("ok").select("review_id", "ingested_at", "day",
                                               word_tokens(F.col("content"), "letter").alias("words"))
         merge_batch(s, table, accepted, "review_id", "ingested_at")
@@ -85,31 +89,24 @@ def stream_daily_word_counts(spark: SparkSession, source: str, schema: StructTyp
         open_until = (F.unix_date(F.col("day")).cast("long") + 1 + late_days) * 86_400_000_000
         finished = state.filter(open_until < F.lit(horizon))
         if finished.limit(1).count():
-            counts = explode_rows(finished, ["day"], F.col("words"), "word").groupBy("day", "word").agg(
-                F.count(F.lit(1)).alias("count"))
             # One folder per micro-batch: a replayed batch finds its folder committed and skips it.
             target = f"{closed.rstrip('/')}/batch-{_batch_id:08d}"
             if not _has_rows(s, target):
-                counts.write.mode("errorifexists").parquet(target)
+                finished.write.mode("errorifexists").parquet(target)
             keep = state.filter(open_until >= F.lit(horizon))
             merge_from_scratch(s, table, keep)
 
     builder = _stream(spark, source, schema).writeStream.foreachBatch(per_batch)
     _run(builder, checkpoint)
-    state = read_current(spark, table)
-    parts = []
-    if state is not None:
-        parts.append(explode_rows(state, ["day"], F.col("words"), "word").groupBy("day", "word").agg(
-            F.count(F.lit(1)).alias("count")))
-    try:
-        parts.append(spark.read.parquet(f"{closed.rstrip('/')}/batch-*"))
-    except Exception:
-        pass
-    if not parts:
-        return spark.createDataFrame([], "day date, word string, count bigint"), dropped["rows"]
-    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    final = out.groupBy("day", "word").agg(F.sum("count").cast("bigint").alias("count"))
-    return final.filter(F.col("count") > 0), dropped["rows"]
+    rows = read_current(spark, table)
+    if rows is None:
+        return spark.createDataFrame([], "day date, word string, count bigint"), 0
+    if _has_rows(spark, f"{closed.rstrip('/')}/batch-*"):
+        rows = rows.unionByName(spark.read.parquet(f"{closed.rstrip('/')}/batch-*"))
+    latest = latest_per_key(rows, "review_id", "ingested_at")
+    dropped = spark.read.parquet(f"{late}/batch-*").agg(F.sum("rows")).first()[0]
+    return explode_rows(latest, ["day"], F.col("words"), "word").groupBy("day", "word").agg(
+        F.count(F.lit(1)).alias("count")), dropped
 
 
 def merge_from_scratch(spark: SparkSession, table: str, rows: DataFrame) -> None:
