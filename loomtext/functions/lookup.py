@@ -1,14 +1,7 @@
-"""Token lookups against a key/value table (lemmas, stems, vectors).
+"""Token lookups against a key/value table (lemmas, translations, vectors, term weights).
 
-Two exact strategies:
-
-* **broadcast** — when the table's row count is at most ``max_broadcast_rows``
-  it is shipped once per executor and looked up with ``pyarrow.compute.index_in``
-  inside a vectorised Arrow function, so tokens never leave their row and no
-  shuffle happens;
-* **join** — beyond that bound the tokens are exploded with their position,
-  joined to the table on the key (a shuffle join, AQE splits skewed keys)
-  and regrouped by a row key in position order.
+A table of at most ``most`` rows is sent once to each executor and looked up inside the row, without a shuffle. A larger
+one is joined: the tokens are exploded with their place, joined on the key and put together again. Both give the same.
 """
 
 from __future__ import annotations
@@ -21,6 +14,7 @@ from pyspark.sql import types as T
 
 from loomtext.functions.arrays import posexplode_rows
 from loomtext.functions.vectorised import arrow_function
+from loomtext.session import checkpoint_root
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
@@ -30,43 +24,42 @@ def unique_mapping(table: DataFrame, key: str, value: str) -> DataFrame:
     return table.groupBy(key).agg(F.min(value).alias(value))
 
 
-def table_rows(table: DataFrame) -> int:
-    return table.count()
-
-
-def broadcast_lookup(spark, mapping: DataFrame, key: str, value: str):
-    """Build an Arrow lookup function over a small, size-checked mapping.
+def look_up(df: DataFrame, tokens: Column, table: DataFrame, key: str, value: str, out: str,
+            most: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with ``out``: the value of each of the row's ``tokens``, null for a token without one.
 
-    Returns a callable ``(tokens: Column) -> Column`` mapping an
-    ``array<string>`` column to the ``array<string>`` of looked-up values,
-    null where a key is missing.
+    Keys of ``table`` must be unique. A row with null tokens gets null.
     """
-    rows = mapping.select(key, value).toArrow()
-    keys = rows.column(0).combine_chunks()
-    vals = rows.column(1).combine_chunks()
-    shared = spark.sparkContext.broadcast((keys, vals))
-
-    def look_up(tokens: pa.Array) -> pa.Array:
-        k, v = shared.value
-        flat = tokens.flatten()
-        idx = pc.index_in(flat, value_set=k)
-        found = pc.take(v, idx)
-        offsets = pc.subtract(tokens.offsets, tokens.offsets[0]) if len(tokens.offsets) else tokens.offsets
-        return pa.ListArray.from_arrays(offsets, found, mask=tokens.is_null())
-
-    return arrow_function(look_up, T.ArrayType(T.StringType()))
-
-
-def join_lookup(rows: DataFrame, row_key: str, tokens_col: str, mapping: DataFrame, key: str, value: str,
-                out_col: str) -> DataFrame:
-    """Exact lookup by explode → join → ordered regroup; needs a unique ``row_key``."""
-    exploded = posexplode_rows(rows, [row_key], F.col(tokens_col), "pos", "tok")
-    joined = exploded.join(mapping.withColumnRenamed(key, "tok"), "tok", "left")
-    regrouped = joined.groupBy(row_key).agg(
-        F.array_sort(F.collect_list(F.struct("pos", F.col(value).alias("v")))).alias("pairs"))
-    looked = regrouped.select(row_key, F.transform("pairs", lambda x: x["v"]).alias(out_col))
-    return rows.join(looked, row_key, "left").withColumn(
-        out_col, F.coalesce(F.col(out_col), F.array().cast("array<string>")))
+    if table.count() <= most:
+        return df.withColumn(out, _broadcast(table, key, value)(tokens))
+    return _joined(df, tokens, table, key, value, out)
+
+
+def _broadcast(table: DataFrame, key: str, value: str):
+    rows = table.select(key, value).toArrow().combine_chunks()
+    shared = table.sparkSession.sparkContext.broadcast(
+        tuple(c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in rows.columns))
+
+    def find(tokens: pa.Array) -> pa.Array:
+        keys, values = shared.value
+        found = pc.take(values, pc.index_in(tokens.flatten(), value_set=keys))
+        return pa.ListArray.from_arrays(pc.subtract(tokens.offsets, tokens.offsets[0]), found, mask=tokens.is_null())
+
+    return arrow_function(find, T.ArrayType(table.schema[value].dataType))
+
+
+def _joined(df: DataFrame, tokens: Column, table: DataFrame, key: str, value: str, out: str) -> DataFrame:
+    checkpoint_root(df.sparkSession)  # names the folder where the session has none
+    # Row numbers may differ when a task runs again, so they are written down before anything refers to them.
+    rows = df.withColumn("row__lookup", F.monotonically_increasing_id()).withColumn("tokens__lookup", tokens).checkpoint()
+    single = posexplode_rows(rows, ["row__lookup"], F.col("tokens__lookup"), "pos", "token")
+    found = single.join(table.select(F.col(key).alias("token"), F.col(value).alias("v")), "token", "left")
+    lists = found.groupBy("row__lookup").agg(F.transform(
+        F.sort_array(F.collect_list(F.struct("pos", "v"))), lambda x: x["v"]).alias("found__lookup"))
+    none = F.array().cast(T.ArrayType(table.schema[value].dataType))
+    return rows.join(lists, "row__lookup", "left").withColumn(
+        out, F.when(F.col("tokens__lookup").isNotNull(), F.coalesce("found__lookup", none))).drop(
+            "row__lookup", "tokens__lookup", "found__lookup")
 
 
 def lookup_or_keep(tokens: Column, looked_up: Column) -> Column:

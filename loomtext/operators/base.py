@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.sql import DataFrame
 
 
@@ -117,6 +117,30 @@ class ModelStage(Model, StageParams):
         return cls(meta["params"], tables, meta["values"])
 
 
+class PipelineStage(ModelStage):
+    """A fitted stage that applies a fitted MLlib pipeline, which is saved and loaded with it."""
+
+    def __init__(self, params=None, tables=None, values=None, pipeline: PipelineModel | None = None):
+        super().__init__(params, tables, values)
+        self.pipeline = pipeline
+
+    def copy(self, extra=None):
+        return self.with_params({})
+
+    def with_params(self, params: dict):
+        return type(self)({**self.conf, **params}, dict(self.tables), dict(self.values), self.pipeline)
+
+    def save(self, path: str, mode: str = "overwrite"):
+        super().save(path, mode)
+        self.pipeline.write().overwrite().save(os.path.join(path, "pipeline"))
+
+    @classmethod
+    def load(cls, spark, path: str):
+        found = super().load(spark, path)
+        found.pipeline = PipelineModel.load(os.path.join(path, "pipeline"))
+        return found
+
+
 class StageEstimator(Estimator, StageParams):
     kind = "estimator"
 

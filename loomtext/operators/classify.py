@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loomtext.functions.annotations import annotation, empty_annotations
 from loomtext.functions.text import word_tokens
-from loomtext.operators.base import ModelStage
+from loomtext.operators.base import ModelStage, PipelineStage
 
 NEUTRAL_BELOW = 0.6
 
@@ -103,7 +103,7 @@ def score_binary_text_classifier(model, df: DataFrame, text_col: str, keep: list
         f"{prefix}_pred", (F.col(f"{prefix}_p") > 0.5).cast("int"))
 
 
-class SequenceClassifierModel(ModelStage):
+class SequenceClassifierModel(PipelineStage):
     """Documents and tokens → one ``category`` annotation per document, from a fitted naive Bayes pipeline.
 
     The MLlib pipeline (hashed token counts → multinomial naive Bayes) is
@@ -112,18 +112,6 @@ class SequenceClassifierModel(ModelStage):
 
     kind = "bert_classifier"
 
-    def __init__(self, params=None, tables=None, values=None, pipeline=None):
-        super().__init__(params, tables, values)
-        self.pipeline = pipeline
-
-    def copy(self, extra=None):
-        return SequenceClassifierModel(dict(self.conf), dict(self.tables), dict(self.values), self.pipeline)
-
-    def with_params(self, params: dict):
-        conf = dict(self.conf)
-        conf.update(params)
-        return SequenceClassifierModel(conf, self.tables, self.values, self.pipeline)
-
     def _transform(self, df: DataFrame) -> DataFrame:
         cols = self.input_cols
         doc_col, tok_col = cols[0], cols[-1]
@@ -148,9 +136,9 @@ def fit_sequence_classifier(train: DataFrame, text_col: str, label_col: str, fea
     from pyspark.ml import PipelineModel
     from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import StringIndexer
-    indexer = StringIndexer(inputCol=label_col, outputCol="label", stringOrderType="alphabetAsc").fit(train)
+    indexer = StringIndexer(inputCol=label_col, outputCol="__label", stringOrderType="alphabetAsc").fit(train)
     data = indexer.transform(train.select(word_tokens(F.col(text_col), "any").alias("__terms"), label_col))
     tf = HashingTF(inputCol="__terms", outputCol="__features", numFeatures=features)
-    nb = NaiveBayes(featuresCol="__features", smoothing=smoothing, modelType="multinomial").fit(tf.transform(data))
+    nb = NaiveBayes(featuresCol="__features", labelCol="__label", smoothing=smoothing, modelType="multinomial").fit(tf.transform(data))
     return SequenceClassifierModel(dict(params or {}), {}, {"labels": list(indexer.labels)},
                                    PipelineModel(stages=[tf, nb]))

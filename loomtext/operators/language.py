@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loomtext.functions.annotations import annotation, empty_annotations
 from loomtext.functions.text import WHITE_SPACE, is_blank
-from loomtext.operators.base import ModelStage
+from loomtext.operators.base import PipelineStage
 
 GRAM_FEATURES = 1 << 18
 
@@ -52,31 +52,11 @@ def detect(model: PipelineModel, df: DataFrame, text_col: str, keep: list[str],
     return scored.select(*keep, F.when(is_blank(F.col("__text")), F.lit(None)).otherwise(F.col("__lang")).alias(out))
 
 
-class LanguageModel(ModelStage):
+class LanguageModel(PipelineStage):
     """Documents → one ``language`` annotation holding the code; none for a row without text."""
 
     kind = "language_detector"
 
-    def __init__(self, params=None, tables=None, values=None, pipeline: PipelineModel | None = None):
-        super().__init__(params, tables, values)
-        self.pipeline = pipeline
-
-    def copy(self, extra=None):
-        return self.with_params({})
-
-    def with_params(self, params: dict):
-        return LanguageModel({**self.conf, **params}, dict(self.tables), dict(self.values), self.pipeline)
-
-    def save(self, path: str, mode: str = "overwrite"):
-        super().save(path, mode)
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
-
-    @classmethod
-    def load(cls, spark, path: str):
-        base = super().load(spark, path)
-        base.pipeline = PipelineModel.load(f"{path}/pipeline")
-        return base
-
     def _transform(self, df: DataFrame) -> DataFrame:
         text, code = "__language_text", "__language_code"
         docs = F.coalesce(F.col(self.input_col), empty_annotations())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loomtext.functions.vectorised import arrow_function, pandas_function
-from loomtext.functions.lookup import DEFAULT_MAX_BROADCAST_ROWS, broadcast_lookup, lookup_or_keep, unique_mapping
+from loomtext.functions.lookup import DEFAULT_MAX_BROADCAST_ROWS, look_up, lookup_or_keep, unique_mapping
 from loomtext.operators import porter
 from loomtext.operators.base import ModelStage, Stage
 
@@ -74,12 +74,7 @@ class LemmaModel(ModelStage):
 
 
 class Lemmatizer(Stage):
-    """Replace each token by its dictionary lemma, or keep it when none is listed.
-
-    The dictionary is broadcast when its row count is within
-    ``maxBroadcastRows`` (checked); otherwise an exact explode-join-regroup
-    on ``idCol`` is used.
-    """
+    """Replace each token by its dictionary lemma, or keep it when none is listed."""
 
     kind = "lemmatizer"
 
@@ -91,23 +86,12 @@ class Lemmatizer(Stage):
         return Lemmatizer(dict(self.conf), self.model)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        mapping = self.model.tables["dictionary"]
-        limit = int(self.p("maxBroadcastRows", DEFAULT_MAX_BROADCAST_ROWS))
+        tmp = "__lemmas"
         annos = F.col(self.input_col)
         tokens = F.transform(annos, lambda a: a["result"])
-        if mapping.count() <= limit:
-            look = broadcast_lookup(df.sparkSession, mapping, "form", "lemma")
-            tmp = "__lemmas"
-            df = df.withColumn(tmp, lookup_or_keep(tokens, look(tokens)))
-        else:
-            from loomtext.functions.lookup import join_lookup
-            key = self.p("idCol")
-            if not key:
-                raise ValueError("a dictionary above maxBroadcastRows needs idCol, a unique row key")
-            tmp = "__lemmas"
-            df = join_lookup(df.withColumn("__toks", tokens), key, "__toks",
-                             mapping, "form", "lemma", "__looked")
-            df = df.withColumn(tmp, lookup_or_keep(F.col("__toks"), F.col("__looked"))).drop("__toks", "__looked")
+        df = look_up(df, tokens, self.model.tables["dictionary"], "form", "lemma", tmp,
+                     int(self.p("maxBroadcastRows", DEFAULT_MAX_BROADCAST_ROWS)))
+        df = df.withColumn(tmp, lookup_or_keep(tokens, F.col(tmp)))
         df = df.withColumn(self.output_col, F.zip_with(
             annos, F.col(tmp), lambda a, lem: a.withField("result", lem).withField("annotatorType", F.lit("token"))))
         return df.drop(tmp)

@@ -1,19 +1,18 @@
 """Model stages that specs name: word translation, word vectors and contextual
 vectors. Each is fitted by a Spark job elsewhere and applied here as a
-narrow projection with a size-checked broadcast lookup.
+lookup of each token.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loomtext.functions.annotations import annotation, empty_annotations
-from loomtext.functions.lookup import DEFAULT_MAX_BROADCAST_ROWS, broadcast_lookup
+from loomtext.functions.lookup import DEFAULT_MAX_BROADCAST_ROWS, look_up, lookup_or_keep
 from loomtext.functions.vectorised import arrow_function
 from loomtext.operators.base import ModelStage
 
@@ -35,15 +34,13 @@ class TranslationModel(ModelStage):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         from loomtext.plans.corpus_models import ibm1_words
-        table = self.tables["pairs"]
-        if table.count() > int(self.conf.get("maxBroadcastRows", DEFAULT_MAX_BROADCAST_ROWS)):
-            raise ValueError("translation table above maxBroadcastRows")
-        look = broadcast_lookup(df.sparkSession, table, "source_word", "target_word")
         src = F.coalesce(F.col(self.input_col), empty_annotations())
         words, flat, trans = "__tr_words", "__tr_flat", "__tr_out"
         df = df.withColumn(words, F.transform(src, lambda a: ibm1_words(a["result"])))
         df = df.withColumn(flat, F.flatten(F.col(words)))
-        df = df.withColumn(trans, F.zip_with(F.col(flat), look(F.col(flat)), lambda w, t: F.coalesce(t, w)))
+        df = look_up(df, F.col(flat), self.tables["pairs"], "source_word", "target_word", trans,
+                     int(self.conf.get("maxBroadcastRows", DEFAULT_MAX_BROADCAST_ROWS)))
+        df = df.withColumn(trans, lookup_or_keep(F.col(flat), F.col(trans)))
         sizes = F.transform(F.col(words), F.size)
 
         def per_sentence(a, i):
@@ -61,6 +58,30 @@ def fit_translation_model(t_best: DataFrame, lang: str, name: str) -> Translatio
     return TranslationModel({"model_name": name, "tgt_lang": lang}, {"pairs": pairs})
 
 
+def _filled(dim: int, blend: bool):
+    """Vectors of ``dim`` numbers for looked-up ones, zeros for null; blended with the neighbours in the sentence."""
+    def fill(vectors: pa.Array, sentences: pa.Array) -> pa.Array:
+        flat, offsets = vectors.flatten(), vectors.offsets.to_numpy().astype(np.int64)
+        offsets = offsets - offsets[0]
+        vecs = np.zeros((len(flat), dim), dtype=np.float32)
+        vecs[flat.is_valid().to_numpy(zero_copy_only=False)] = flat.flatten().to_numpy(
+            zero_copy_only=False).reshape(-1, dim)
+        if blend and len(flat):
+            sent = sentences.flatten().to_numpy(zero_copy_only=False)
+            row = np.repeat(np.arange(len(vectors)), np.diff(offsets))
+            with_prev = np.append(False, (row[1:] == row[:-1]) & (sent[1:] == sent[:-1]))
+            with_next = np.append(with_prev[1:], False)
+            total = 2 * vecs
+            total[with_prev] += vecs[np.flatnonzero(with_prev) - 1]
+            total[with_next] += vecs[np.flatnonzero(with_next) + 1]
+            vecs = (total / (2.0 + with_prev + with_next)[:, None]).astype(np.float32)
+        inner = pa.ListArray.from_arrays(pa.array(np.arange(0, (len(flat) + 1) * dim, dim, dtype=np.int32)),
+                                         pa.array(vecs.reshape(-1), type=pa.float32()))
+        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), inner, mask=vectors.is_null())
+
+    return arrow_function(fill, T.ArrayType(T.ArrayType(T.FloatType())))
+
+
 class WordVectorModel(ModelStage):
     """Tokens → ``word_embeddings`` annotations from a (word, vector) table; zeros when unknown."""
 
@@ -71,51 +92,6 @@ class WordVectorModel(ModelStage):
         conf.update(params)
         return WordVectorModel(conf, self.tables, self.values)
 
-    def vector_lookup(self, spark, blend: bool = False):
-        table = self.tables["vectors"]
-        if table.count() > int(self.conf.get("maxBroadcastRows", DEFAULT_MAX_BROADCAST_ROWS)):
-            raise ValueError("vector table above maxBroadcastRows")
-        arrow = table.select("word", "vector").toArrow()
-        words = arrow.column(0).combine_chunks()
-        mat = np.array(arrow.column(1).to_pylist(), dtype=np.float32)
-        dim = int(mat.shape[1]) if mat.size else int(self.values.get("dim", 1))
-        shared = spark.sparkContext.broadcast((words, mat, dim))
-        case_sensitive = bool(self.conf.get("caseSensitive", False))
-
-        def embed(tokens: pa.Array, sentences: pa.Array) -> pa.Array:
-            keys, m, d = shared.value
-            flat = tokens.flatten()
-            if not case_sensitive:
-                flat = pc.utf8_lower(flat)
-            idx = pc.index_in(flat, value_set=keys)
-            found = pc.is_valid(idx).to_numpy(zero_copy_only=False)
-            safe = pc.fill_null(idx, 0).to_numpy(zero_copy_only=False)
-            vecs = np.zeros((len(flat), d), dtype=np.float32)
-            if len(m):
-                vecs[found] = m[safe[found]]
-            if blend and len(flat):
-                sent = sentences.flatten().to_numpy(zero_copy_only=False)
-                offsets = tokens.offsets.to_numpy() - tokens.offsets.to_numpy()[0]
-                row = np.repeat(np.arange(len(tokens)), np.diff(offsets))
-                same_prev = np.zeros(len(flat), dtype=bool)
-                same_prev[1:] = (row[1:] == row[:-1]) & (sent[1:] == sent[:-1])
-                prev = np.zeros_like(vecs)
-                prev[1:] = vecs[:-1]
-                prev[~same_prev] = 0
-                nxt = np.zeros_like(vecs)
-                nxt[:-1] = vecs[1:]
-                same_next = np.zeros(len(flat), dtype=bool)
-                same_next[:-1] = same_prev[1:]
-                nxt[~same_next] = 0
-                weight = 2.0 + same_prev + same_next
-                vecs = (2.0 * vecs + prev + nxt) / weight[:, None]
-            values = pa.array(vecs.reshape(-1), type=pa.float32())
-            inner = pa.ListArray.from_arrays(pa.array(np.arange(0, (len(flat) + 1) * d, d, dtype=np.int32)), values)
-            offsets = pa.array((tokens.offsets.to_numpy() - tokens.offsets.to_numpy()[0]).astype(np.int32))
-            return pa.ListArray.from_arrays(offsets, inner, mask=tokens.is_null())
-
-        return arrow_function(embed, T.ArrayType(T.ArrayType(T.FloatType())))
-
     def _transform(self, df: DataFrame) -> DataFrame:
         return _embed_tokens(self, df, blend=False)
 
@@ -139,9 +115,11 @@ def _embed_tokens(model: WordVectorModel, df: DataFrame, blend: bool) -> DataFra
     tok_col = cols[-1] if len(cols) > 1 else cols[0]
     toks = F.coalesce(F.col(tok_col), empty_annotations())
     tmp = "__tok_vecs"
-    fn = model.vector_lookup(df.sparkSession, blend)
-    df = df.withColumn(tmp, fn(F.transform(toks, lambda a: a["result"]),
-                                F.transform(toks, lambda a: F.coalesce(a["metadata"]["sentence"], F.lit("0")))))
+    words = F.transform(toks, lambda a: a["result"] if model.conf.get("caseSensitive") else F.lower(a["result"]))
+    df = look_up(df, words, model.tables["vectors"], "word", "vector", tmp,
+                 int(model.conf.get("maxBroadcastRows", DEFAULT_MAX_BROADCAST_ROWS)))
+    df = df.withColumn(tmp, _filled(int(model.values["dim"]), blend)(
+        F.col(tmp), F.transform(toks, lambda a: F.coalesce(a["metadata"]["sentence"], F.lit("0")))))
     ref = model.conf.get("storageRef") or model.conf.get("model_name") or model.kind
     df = df.withColumn(model.output_col, F.zip_with(toks, F.col(tmp), lambda a, v: annotation(
         "word_embeddings", a["begin"], a["end"], a["result"],

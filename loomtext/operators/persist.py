@@ -18,14 +18,16 @@ def model_path(root: str, name: str, lang: str = "en") -> str:
 
 
 def _classes():
-    from loomtext.operators.classify import SentimentModel
+    from loomtext.operators.classify import SentimentModel, SequenceClassifierModel
     from loomtext.operators.language import LanguageModel
     from loomtext.operators.lemmas import LemmaModel
     from loomtext.operators.vectors import HashedTfidfModel
     from loomtext.operators.models import ContextualVectorModel, TranslationModel, WordVectorModel
     from loomtext.operators.tagging import TokenTaggerModel
+    from loomtext.plans.generation import ContinuationModel
     return {c.__name__: c for c in (SentimentModel, LemmaModel, HashedTfidfModel, ContextualVectorModel,
-                                    TranslationModel, WordVectorModel, TokenTaggerModel, LanguageModel)}
+                                    TranslationModel, WordVectorModel, TokenTaggerModel, LanguageModel,
+                                    SequenceClassifierModel, ContinuationModel)}
 
 
 def save_model(model, root: str, name: str, lang: str = "en") -> str:

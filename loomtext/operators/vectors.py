@@ -13,12 +13,10 @@ unit, so the work per unit is bounded by D however long the text is.
 
 from __future__ import annotations
 
-import hashlib
 import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,14 +24,17 @@ from pyspark.sql import types as T
 from loomtext.functions.arrays import explode_rows
 from loomtext.functions.annotations import annotation, empty_annotations
 from loomtext.functions.hashing import md5_prefix_int
+from loomtext.functions.lookup import DEFAULT_MAX_BROADCAST_ROWS, look_up
 from loomtext.functions.text import word_tokens
+from loomtext.functions.topk import top_k
 from loomtext.functions.vectorised import arrow_function
 from loomtext.operators.base import ModelStage, StageEstimator
 
 DEFAULT_WIDTH = 256
 
 
-def _densify(width: int):
+def _densify(width: int, weighting: str = "tfidf"):
+    """Unit vectors of ``width`` slots from (slot, w) pairs, one per term occurrence or already summed."""
     def densify(pairs: pa.Array) -> pa.Array:
         n = len(pairs)
         offsets = pairs.offsets.to_numpy().astype(np.int64)
@@ -44,6 +45,11 @@ def _densify(width: int):
         rows = np.repeat(np.arange(n), np.diff(offsets))
         dense = np.zeros((n, width), dtype=np.float64)
         np.add.at(dense, (rows, slots), weights)
+        if weighting != "tfidf":
+            tf = np.zeros((n, width), dtype=np.float64)
+            np.add.at(tf, (rows, slots), 1.0)
+            tf = np.maximum(tf, 1.0)
+            dense = dense / tf * (1.0 + np.log(tf) if weighting == "logtf" else 1.0)
         norms = np.sqrt((dense * dense).sum(axis=1))
         norms[norms == 0] = 1.0
         dense = (dense / norms[:, None]).astype(np.float32)
@@ -67,8 +73,9 @@ def hashed_tfidf_vectors(units: DataFrame, keys: list[str], text_col: str, width
     return everyone.select(*keys, _densify(width)(F.coalesce(F.col("pairs"), empty)).alias("vector"))
 
 
-def term_slot(term: str, width: int) -> int:
-    return int(hashlib.md5(term.encode("utf-8")).hexdigest()[:8], 16) % width
+def term_slot(term: Column, width: int, own: int = 0) -> Column:
+    """A slot from ``own`` up to ``width``."""
+    return (md5_prefix_int(term) % (width - own) + own).cast("int")
 
 
 class HashedTfidfEncoder(StageEstimator):
@@ -82,35 +89,28 @@ class HashedTfidfEncoder(StageEstimator):
 
 
 def fit_encoder(df: DataFrame, text_col: str, width: int = 1024, params: dict | None = None,
-                mode: str = "hashed", weighting: str = "tfidf") -> "HashedTfidfModel":
-    """Fit the per-term table.
+                weighting: str = "tfidf", own: int = 0) -> "HashedTfidfModel":
+    """Fit the per-term table over all terms.
 
-    ``mode="hashed"`` keeps every term with its md5 slot; ``mode="vocabulary"``
-    keeps the ``width`` terms of highest document frequency (ties by term),
-    each with a slot of its own. ``weighting`` is ``tfidf``, ``logtf``
-    (1 + ln tf, times idf) or ``binary`` (presence times idf).
+    The ``own`` terms that most units hold (ties by term) get the first slots to themselves; md5 deals all others over
+    the rest of ``width``, where those that meet count together. ``weighting`` is ``tfidf``, ``logtf`` (1 + ln tf,
+    times idf) or ``binary`` (presence times idf).
     """
     n_units = df.count()
     terms = df.select(F.array_distinct(word_tokens(F.col(text_col), "alnum")).alias("t"))
     df_ = explode_rows(terms, [], F.col("t"), "term").groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = F.log(F.lit(float(n_units + 1)) / (F.col("df") + 1)).cast("double").alias("idf")
-    if mode == "vocabulary":
-        from loomtext.functions.topk import top_k
-        top = top_k(df_, [F.col("df").desc(), F.col("term")], width, "rank")
-        table = top.select("term", (F.col("rank") - 1).cast("int").alias("slot"), idf)
-    else:
-        table = df_.select("term", (md5_prefix_int(F.col("term")) % width).cast("int").alias("slot"), idf)
-    conf = dict(params or {})
-    conf.update({"width": width, "mode": mode, "weighting": weighting})
-    return HashedTfidfModel(conf, {"terms": table}, {"units": n_units})
+    common = top_k(df_, [F.col("df").desc(), F.col("term")], own, "rank").select("term", "rank")
+    table = df_.join(common, "term", "left").select("term", F.struct(
+        F.coalesce(F.col("rank") - 1, term_slot(F.col("term"), width, own)).cast("int").alias("slot"),
+        F.log(F.lit(float(n_units + 1)) / (F.col("df") + 1)).cast("double").alias("w")).alias("weight"))
+    return HashedTfidfModel({**(params or {}), "width": width, "weighting": weighting, "own": own}, {"terms": table},
+                            {"units": n_units})
 
 
 class HashedTfidfModel(ModelStage):
     """Documents → one ``sentence_embeddings`` annotation holding the hashed TF-IDF vector.
 
-    The per-term table is broadcast (its size is checked against
-    ``maxBroadcastRows``) and the vector is built in one vectorised Arrow
-    pass per batch; no shuffle.
+    A term that the fit did not see weighs like one that no unit holds.
     """
 
     kind = "universal_sentence_encoder"
@@ -120,60 +120,14 @@ class HashedTfidfModel(ModelStage):
         conf.update(params)
         return HashedTfidfModel(conf, self.tables, self.values)
 
-    def vector_function(self, spark):
-        width = int(self.conf["width"])
-        limit = int(self.conf.get("maxBroadcastRows", 5_000_000))
-        table = self.tables["terms"]
-        if table.count() > limit:
-            raise ValueError("term table above maxBroadcastRows; use hashed_tfidf_vectors for this corpus")
-        arrow = table.select("term", "slot", "idf").toArrow()
-        shared = spark.sparkContext.broadcast((arrow.column(0).combine_chunks(), arrow.column(1).combine_chunks(),
-                                               arrow.column(2).combine_chunks()))
-        unseen_idf = math.log(float(self.values["units"]) + 1.0)
-        vocabulary_only = self.conf.get("mode", "hashed") == "vocabulary"
-        weighting = self.conf.get("weighting", "tfidf")
-
-        def embed(term_lists: pa.Array) -> pa.Array:
-            keys, slots, idfs = shared.value
-            n = len(term_lists)
-            offsets = term_lists.offsets.to_numpy().astype(np.int64)
-            offsets = offsets - offsets[0]
-            flat = term_lists.flatten()
-            idx = pc.index_in(flat, value_set=keys)
-            found = pc.is_valid(idx).to_numpy(zero_copy_only=False)
-            safe = pc.fill_null(idx, 0)
-            s = pc.take(slots, safe).to_numpy(zero_copy_only=False).astype(np.int64)
-            w = pc.take(idfs, safe).to_numpy(zero_copy_only=False).astype(np.float64)
-            if not found.all():
-                missing = np.nonzero(~found)[0]
-                if vocabulary_only:
-                    w[missing] = 0.0
-                else:
-                    words = flat.take(pa.array(missing)).to_pylist()
-                    s[missing] = [term_slot(x, width) for x in words]
-                    w[missing] = unseen_idf
-            rows = np.repeat(np.arange(n), np.diff(offsets))
-            dense = np.zeros((n, width), dtype=np.float64)
-            if weighting == "tfidf":
-                np.add.at(dense, (rows, s), w)
-            else:
-                counts = np.zeros((n, width), dtype=np.float64)
-                np.add.at(counts, (rows, s), 1.0)
-                idf_dense = np.zeros((n, width), dtype=np.float64)
-                idf_dense[rows, s] = w
-                scale = (counts > 0) if weighting == "binary" else np.where(counts > 0, 1.0 + np.log(np.maximum(counts, 1.0)), 0.0)
-                dense = scale * idf_dense
-            norms = np.sqrt((dense * dense).sum(axis=1))
-            norms[norms == 0] = 1.0
-            dense = (dense / norms[:, None]).astype(np.float32)
-            out_offsets = pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32))
-            return pa.ListArray.from_arrays(out_offsets, pa.array(dense.reshape(-1)), mask=term_lists.is_null())
-
-        return arrow_function(embed, T.ArrayType(T.FloatType()))
-
     def embed_text(self, df: DataFrame, text: Column, out: str) -> DataFrame:
-        fn = self.vector_function(df.sparkSession)
-        return df.withColumn(out, fn(word_tokens(text, "alnum")))
+        width, terms = int(self.conf["width"]), f"{out}__terms"
+        df = look_up(df.withColumn(terms, word_tokens(text, "alnum")), F.col(terms), self.tables["terms"], "term",
+                     "weight", out, int(self.conf.get("maxBroadcastRows", DEFAULT_MAX_BROADCAST_ROWS)))
+        unseen = F.lit(math.log(float(self.values["units"]) + 1.0))
+        pairs = F.zip_with(terms, out, lambda t, found: F.coalesce(found, F.struct(
+            term_slot(t, width, int(self.conf.get("own", 0))).alias("slot"), unseen.alias("w"))))
+        return df.withColumn(out, _densify(width, self.conf.get("weighting", "tfidf"))(pairs)).drop(terms)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         src = self.input_col

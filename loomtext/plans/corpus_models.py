@@ -22,12 +22,12 @@ def deletion_keys(word, max_deletes: int = 2):
     """The word and every string made by deleting 1..max_deletes of its code points."""
     n = F.length(word)
     one = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-                      lambda i: F.concat(F.substring(word, 1, i - 1), F.substring(word, i + 1, 1 << 20)))
+                      lambda i: F.concat(F.substring(word, 1, i - 1), F.substring(word, i + 1, F.length(word))))
     keys = F.array_union(F.array(word), F.when(n >= 1, one).otherwise(F.array().cast("array<string>")))
     if max_deletes >= 2:
         two = F.flatten(F.transform(one, lambda w: F.transform(
             F.sequence(F.lit(1), F.greatest(F.length(w), F.lit(1))),
-            lambda i: F.concat(F.substring(w, 1, i - 1), F.substring(w, i + 1, 1 << 20)))))
+            lambda i: F.concat(F.substring(w, 1, i - 1), F.substring(w, i + 1, F.length(w))))))
         keys = F.array_union(keys, F.when(n >= 2, two).otherwise(F.array().cast("array<string>")))
     return keys
 
