@@ -294,11 +294,13 @@ class Finisher(Stage):
     String mode joins results with ``annotationSplitSymbol``; array mode keeps
     them as ``array<string>``. With ``includeMetadata`` each annotation's
     metadata, as ``key->value`` items sorted by key and joined by
-    ``valueSplitSymbol``, goes to ``<outputCol>_metadata``.
+    ``valueSplitSymbol``, goes to ``<outputCol>_metadata``. With ``parseEmbeddingsVectors`` a vector annotation gives
+    its numbers, joined by ``valueSplitSymbol``, in place of its token.
     """
 
     kind = "finisher"
     defaults = {"includeMetadata": False, "outputAsArray": False, "cleanAnnotations": True,
+                "parseEmbeddingsVectors": False,
                 "annotationSplitSymbol": "@", "valueSplitSymbol": "#"}
 
     def _transform(self, df: DataFrame) -> DataFrame:
@@ -308,10 +310,17 @@ class Finisher(Stage):
         as_array = bool(self.p("outputAsArray"))
         asep = self.p("annotationSplitSymbol", "@")
         vsep = self.p("valueSplitSymbol", "#")
+        vectors = bool(self.p("parseEmbeddingsVectors"))
+
+        def plain(a):
+            numbers = F.array_join(a["embeddings"].cast("array<string>"), vsep)
+            return F.when(a["annotatorType"].endswith("_embeddings"), numbers).otherwise(
+                a["result"]) if vectors else a["result"]
+
         exprs = {}
         for i, o in zip(ins, outs):
             annos = F.coalesce(F.col(i), empty_annotations())
-            res = F.transform(annos, lambda a: a["result"])
+            res = F.transform(annos, plain)
             metas = F.transform(annos, lambda a: metadata_string(a["metadata"], vsep))
             if as_array:
                 exprs[o] = res

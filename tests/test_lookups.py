@@ -9,7 +9,7 @@ from loomtext.functions.lookup import look_up
 from loomtext.operators import text_stages as ts
 from loomtext.operators.classify import fit_sequence_classifier
 from loomtext.operators.lemmas import LemmaModel
-from loomtext.operators.models import ContextualVectorModel, TranslationModel
+from loomtext.operators.models import ContextualVectorModel, TranslationModel, WordVectorModel
 from loomtext.operators.persist import load_model, save_model
 from loomtext.operators.vectors import fit_encoder
 
@@ -54,6 +54,14 @@ def test_stages_do_not_depend_on_table_size(spark, tokens):
     assert "[0.5, 0.5]" in got["vectors"][0]
 
 
+def test_finished_vectors(spark, tokens):
+    vectors = spark.createDataFrame([("cats", [1.0, 0.5])], "word string, vector array<float>")
+    found = WordVectorModel({"inputCols": ["document", "token"], "outputCol": "vec"}, {"vectors": vectors},
+                            {"dim": 2}).transform(tokens.where("id = 4"))
+    done = ts.Finisher({"inputCols": ["vec", "token"], "outputCols": ["v", "t"], "parseEmbeddingsVectors": True})
+    assert {tuple(r) for r in done.transform(found).select("v", "t").collect()} == {("1.0#0.5@1.0#0.5", "cats@cats")}
+
+
 def test_classifier_is_loaded_by_name(spark, tokens, tmp_path):
     train = spark.createDataFrame([("cats sat", "pets"), ("ships sail", "sea")] * 3, "text string, label string")
     model = fit_sequence_classifier(train, "text", "label", 64, params={
