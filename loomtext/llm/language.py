@@ -20,8 +20,8 @@ from loomtext.llm.tokens import encoder
 
 #: Added to every piece count.
 SMOOTHING = 0.1
-#: Longer runs are scored in blocks of so many bytes, which keeps likelihoods within double precision.
-BLOCK = 40
+#: New words are scored together up to about so many bytes.
+TOGETHER = 1 << 18
 #: Longest piece in bytes that segmentations use; longer ones are rare and made of shorter ones.
 LONGEST = 12
 WORD_CACHE = 1_000_000
@@ -64,58 +64,80 @@ class PieceModel:
         """``counts`` has a row per rank of the vocabulary and a column per language."""
         table = [(base64.b64decode(token), int(rank)) for token, rank in map(bytes.split, ranks.splitlines())]
         table = [(token, rank) for token, rank in table if len(token) <= LONGEST]
-        hashes = np.array([self._hash(token) for token, _ in table], dtype=np.uint64)
-        order = np.argsort(hashes)
-        share = (counts + SMOOTHING) / (counts + SMOOTHING).sum(axis=0)
-        self.langs, self.hashes = langs, hashes[order]
-        # The last row stands for byte runs that are no piece.
-        self.share = np.vstack([share[[table[i][1] for i in order]], np.zeros(len(langs))])
+        self.langs = langs
+        self.share = np.log(counts + SMOOTHING) - np.log((counts + SMOOTHING).sum(axis=0))
+        # By length: hashes of all beginnings of pieces, and the piece that ends there or -1.
+        self.beginnings: list[tuple[np.ndarray, np.ndarray]] = []
+        found: list[dict[int, int]] = [{} for _ in range(max((len(token) for token, _ in table), default=0))]
+        for token, rank in table:
+            value = 0
+            for at, byte in enumerate(token):
+                value = (value * int(_BASE) + byte + 1) % (1 << 64)
+                found[at].setdefault(value, -1)
+            found[len(token) - 1][value] = rank
+        for pieces in found:
+            hashes = np.fromiter(pieces, dtype=np.uint64, count=len(pieces))
+            order = np.argsort(hashes)
+            self.beginnings.append((hashes[order], np.fromiter(pieces.values(), np.int64, len(pieces))[order]))
         self.known: dict[str, int] = {}
         self.scores = np.zeros((0, len(langs)))
 
-    @staticmethod
-    def _hash(token: bytes) -> int:
-        value = 0
-        for byte in token:
-            value = (value * int(_BASE) + byte + 1) % (1 << 64)
-        return value
-
-    def forward(self, blocks: list[bytes]) -> np.ndarray:
-        """Log-likelihood of each non-empty block in each language."""
-        order = np.argsort([-len(b) for b in blocks], kind="stable")
-        blocks = [blocks[i] for i in order]
-        sizes = np.array([len(b) for b in blocks])
-        content = np.frombuffer(b"".join(blocks), dtype=np.uint8).astype(np.uint64) + np.uint64(1)
-        starts = np.cumsum(sizes) - sizes
-        room = np.repeat(starts + sizes, sizes) - np.arange(len(content))  # bytes from each place to its block's end
-        pieces, value = [], np.zeros(len(content), dtype=np.uint64)
-        at = np.arange(len(content))
-        for length in range(1, min(LONGEST, int(sizes[0])) + 1):
-            at = at[room[at] >= length]
-            value[at] = value[at] * _BASE + content[at + length - 1]
-            found = np.minimum(np.searchsorted(self.hashes, value[at]), len(self.hashes) - 1)
-            row = np.full(len(content), len(self.hashes), dtype=np.int32)
-            row[at] = np.where(self.hashes[found] == value[at], found, len(self.hashes))
-            pieces.append(row)
-        sums = np.zeros((int(sizes[0]) + 1, len(blocks), len(self.langs)))
-        sums[0] = 1
-        for end in range(1, int(sizes[0]) + 1):
-            live = int(np.searchsorted(-sizes, -end, side="right"))  # blocks at least that long come first
-            for length in range(1, min(LONGEST, end) + 1):
-                row = pieces[length - 1][starts[:live] + end - length]
-                hit = np.flatnonzero(row < len(self.hashes))
-                sums[end, hit] += sums[end - length, hit] * self.share[row[hit]]
-        out = np.empty((len(blocks), len(self.langs)))
-        out[order] = np.log(sums[sizes, np.arange(len(blocks))])
-        return out
+    def _pieces(self, content: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every piece inside the words that ``content`` joins: its first byte's place, the place after it, its rank."""
+        coded = content.astype(np.uint64) + np.uint64(1)
+        room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(content))  # bytes from each place to its word's end
+        at, value = np.arange(len(content)), np.zeros(len(content), dtype=np.uint64)
+        starts, ends, ranks = [], [], []
+        for length, (hashes, pieces) in enumerate(self.beginnings, 1):
+            fits = room[at] >= length
+            at, value = at[fits], value[fits]
+            value = value * _BASE + coded[at + length - 1]
+            found = np.minimum(np.searchsorted(hashes, value), len(hashes) - 1)
+            goes_on = hashes[found] == value
+            at, value, rank = at[goes_on], value[goes_on], pieces[found[goes_on]]
+            whole = rank >= 0
+            starts.append(at[whole])
+            ends.append(at[whole] + length)
+            ranks.append(rank[whole])
+        return np.concatenate(starts), np.concatenate(ends), np.concatenate(ranks)
+
+    def forward(self, words: list[bytes]) -> np.ndarray:
+        """Log-likelihood of each non-empty word in each language.
+
+        The sums are kept as logarithms, so they stay finite however long a word is and however many texts were counted.
+        Where no piece bridges two neighbouring bytes, the likelihood is a product of both sides; these parts are summed
+        side by side. Every single byte is a piece.
+        """
+        sizes = np.array([len(w) for w in words])
+        content = np.frombuffer(b"".join(words), dtype=np.uint8)
+        count = len(content)
+        start, end, rank = self._pieces(content, sizes)
+        bridged = np.cumsum(np.bincount(start + 1, minlength=count + 1) - np.bincount(end, minlength=count + 1))
+        firsts = np.flatnonzero(bridged[:count] == 0)
+        first = np.repeat(firsts, np.diff(firsts, append=count))[start]  # where each piece's part begins
+        order = np.lexsort((end, end - first))
+        start, end, rank, first = start[order], end[order], rank[order], first[order]
+        before = np.where(start == first, count, start - 1)
+        heads = np.flatnonzero(np.diff(end, prepend=-1))  # pieces that end at one place lie together
+        steps = np.searchsorted((end - first)[heads], np.arange(1, int((end - first)[-1]) + 2))
+        bounds = np.append(heads, len(end))
+        sums = np.zeros((count + 1, len(self.langs)))  # up to and with each byte; the last row stands for a part's begin
+        for low, high in zip(steps[:-1].tolist(), steps[1:].tolist(), strict=True):
+            here = slice(bounds[low], bounds[high])
+            ways, groups = sums[before[here]] + self.share[rank[here]], heads[low:high] - bounds[low]
+            top = np.maximum.reduceat(ways, groups)
+            ways = np.exp(ways - np.repeat(top, np.diff(bounds[low: high + 1]), axis=0))
+            sums[end[heads[low:high]] - 1] = top + np.log(np.add.reduceat(ways, groups))
+        parts = sums[np.append(firsts[1:], count) - 1]
+        return np.add.reduceat(parts, np.searchsorted(firsts, np.cumsum(sizes) - sizes))
 
     def _learn(self, words: list[str]) -> None:
         raw = [(" " + word).encode() for word in words]
-        blocks = [r[i: i + BLOCK] for r in raw for i in range(0, len(r), BLOCK)]
-        firsts = np.cumsum([0] + [-(-len(r) // BLOCK) for r in raw[:-1]])
-        scores = np.add.reduceat(self.forward(blocks), firsts, axis=0)
+        places = np.cumsum([len(r) for r in raw]) // TOGETHER
+        cuts = [0, *(np.flatnonzero(np.diff(places)) + 1).tolist(), len(raw)]
+        scores = [self.forward(raw[a:b]) for a, b in zip(cuts, cuts[1:])]
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
-        self.scores = np.vstack([self.scores, scores])
+        self.scores = np.vstack([self.scores, *scores])
 
     def predict(self, texts: list[str | None], together: int = 256) -> Iterator[tuple[str, float]]:
         """The likeliest language of each text and its probability; ``und`` and 0 for a text without letters."""

@@ -5,6 +5,7 @@ All texts, credentials and pages here are made up for the tests.
 
 from __future__ import annotations
 
+import base64
 import collections
 import hashlib
 import os
@@ -202,19 +203,33 @@ def test_packing_odd_rows(odd_docs, no_docs):
 
 def test_forward_sums_all_segmentations():
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    size = len(ranks.splitlines())
-    model = language.PieceModel(ranks, ["a", "b"], np.random.default_rng(0).integers(0, 50, (size, 2)))
-    share = {int(h): p for h, p in zip(model.hashes, model.share, strict=False)}
+    pieces = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    counts = np.random.default_rng(0).integers(0, 50, (len(pieces), 2)) + language.SMOOTHING
+    model = language.PieceModel(ranks, ["a", "b"], counts - language.SMOOTHING)
+    share = counts / counts.sum(axis=0)
 
     def total(text):
         sums = [np.ones(2)]
         for end in range(1, len(text) + 1):
-            sums.append(sum((sums[i] * share.get(model._hash(text[i:end]), np.zeros(2))
-                             for i in range(max(0, end - language.LONGEST), end)), np.zeros(2)))
+            sums.append(sum((sums[i] * share[pieces[text[i:end]]]
+                             for i in range(max(0, end - language.LONGEST), end) if text[i:end] in pieces), np.zeros(2)))
         return np.log(sums[-1])
 
-    blocks = [b" the", b" x", " naïve".encode(), b" international"]
-    assert np.allclose(model.forward(blocks), [total(b) for b in blocks])
+    words = [b" the", b" x", " naïve".encode(), b" international", " представительства".encode(), b" ----------------x"]
+    assert np.allclose(model.forward(words), [total(w) for w in words])
+
+
+def test_unseen_script_in_a_quote_keeps_the_language():
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encode = tokens.encoder(ranks).encode_ordinary
+    counts = np.zeros((len(ranks.splitlines()), 2))
+    for column, (text, times) in enumerate([(PLAIN, 10**10), ("Der schnelle Fuchs sieht den faulen Hund. ", 10**3)]):
+        np.add.at(counts[:, column], encode(text), times)
+    model = language.PieceModel(ranks, ["en", "de"], counts)
+    quote = "မြန်မာဘာသာစကား" * 3
+    assert np.isfinite(model.forward([quote.encode()])).all()
+    (lang, score), (_, alone) = model.predict([PLAIN * 20 + quote, quote])
+    assert lang == "en" and score > 0.99 and alone > 0.5
 
 
 def test_language_on_held_out_documents(spark, sf001):
