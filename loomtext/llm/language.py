@@ -22,8 +22,6 @@ from loomtext.llm.tokens import encoder
 SMOOTHING = 0.1
 #: New words are scored together up to about so many bytes.
 TOGETHER = 1 << 18
-#: Longest piece in bytes that segmentations use; longer ones are rare and made of shorter ones.
-LONGEST = 12
 WORD_CACHE = 1_000_000
 UNKNOWN = "und"
 _BASE = np.uint64(1_099_511_628_211)
@@ -63,7 +61,6 @@ class PieceModel:
     def __init__(self, ranks: bytes, langs: list[str], counts: np.ndarray):
         """``counts`` has a row per rank of the vocabulary and a column per language."""
         table = [(base64.b64decode(token), int(rank)) for token, rank in map(bytes.split, ranks.splitlines())]
-        table = [(token, rank) for token, rank in table if len(token) <= LONGEST]
         self.langs = langs
         self.share = np.log(counts + SMOOTHING) - np.log((counts + SMOOTHING).sum(axis=0))
         # By length: hashes of all beginnings of pieces, and the piece that ends there or -1.

@@ -212,7 +212,7 @@ def test_forward_sums_all_segmentations():
         sums = [np.ones(2)]
         for end in range(1, len(text) + 1):
             sums.append(sum((sums[i] * share[pieces[text[i:end]]]
-                             for i in range(max(0, end - language.LONGEST), end) if text[i:end] in pieces), np.zeros(2)))
+                             for i in range(end) if text[i:end] in pieces), np.zeros(2)))
         return np.log(sums[-1])
 
     words = [b" the", b" x", " naïve".encode(), b" international", " представительства".encode(), b" ----------------x"]
