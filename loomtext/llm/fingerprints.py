@@ -10,6 +10,7 @@ of equal places verifies them.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,6 +27,8 @@ from loomtext.llm.shingles import mix
 #: Sampled places of a fingerprint, two hexadecimal digits each, and how many of them make a band.
 SLOTS = 64
 BAND = 4
+#: Texts that share a band are compared in blocks of about so many, each pair of blocks in a task.
+BLOCK = 2_000
 #: Walks left when it is faster to finish them one by one.
 FEW = 12
 _LOW = (1 << 64) - 1
@@ -100,7 +103,10 @@ def _in_order(docs: DataFrame, parts: int) -> DataFrame:
     The last range holds the first row of all. Only one row per range travels twice.
     """
     bounds = docs.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)], 10_000)).first()[0] or []
-    place = lambda c: sum((F.when(c > b, 1).otherwise(0) for b in sorted(set(bounds))), F.lit(0))
+
+    def place(c: Column) -> Column:
+        return sum((F.when(c > b, 1).otherwise(0) for b in sorted(set(bounds))), F.lit(0))
+
     firsts = docs.withColumn("part", place(F.col("doc_id"))).groupBy("part").agg(
         F.min(F.struct("doc_id", F.xxhash64("text").alias("h"))).alias("first")).orderBy("part").collect()
     if not firsts:
@@ -160,31 +166,74 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
 
 
 def _equal_places(a: Column, b: Column) -> Column:
-    places = F.sequence(F.lit(0), F.lit(SLOTS - 1))
-    return F.size(F.filter(places, lambda i: F.substring(a, 2 * i + 1, F.lit(2)) == F.substring(
-        b, 2 * i + 1, F.lit(2)))) / SLOTS
+    return sum(((F.substring(a, i + 1, 1) == F.substring(b, i + 1, 1)).cast("int") for i in range(SLOTS)), F.lit(0))
+
+
+def _missing_links(members: DataFrame, nodes: DataFrame, known: DataFrame, least: int) -> DataFrame:
+    """Links (a, b) between texts that share a band and are not connected by ``known`` yet.
+
+    ``members`` (band, node, size) holds each band's texts, whose links with the smallest of them are known.
+    """
+    joined = members.where("size > 2").join(known, "node", "left").select(
+        "band", "node", "size", F.coalesce("component", "node").alias("component"))
+    open_bands = joined.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+        "low != high").select("band")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    dealt = joined.join(open_bands, "band").join(nodes.select("node", "print"), "node").withColumn(
+        "block", F.pmod(F.xxhash64("node"), blocks).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+        "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node",
+        "component", "print")
+
+    def link(table: pa.Table) -> pa.Table:
+        prints = np.frombuffer(b"".join(table["print"].to_pylist()), dtype=np.uint8).reshape(-1, SLOTS)
+        nodes, label, blocks = (table[c].to_numpy().copy() for c in ("node", "component", "block"))
+        low, high = table["low"][0].as_py(), table["high"][0].as_py()
+        others, found = np.flatnonzero(blocks == high), []
+        for row in np.flatnonzero(blocks == low):
+            rest = others[(label[others] != label[row]) & ((others > row) | (low != high))]
+            for other in rest[np.count_nonzero(prints[rest] == prints[row], axis=1) >= least]:
+                if label[other] != label[row]:
+                    label[label == label[other]] = label[row]
+                    found.append((nodes[row], nodes[other]))
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return dealt.groupBy("band", "low", "high").applyInArrow(link, "a bigint, b bigint")
 
 
 def similar_texts(prints: DataFrame, least: float = 0.8) -> DataFrame:
-    """``prints`` (doc_id, fingerprint) with ``group_id``, the smallest id of the texts that are alike.
+    """``prints`` (doc_id, fingerprint and any others) with ``group_id``, the smallest id of the texts that links connect.
 
-    Fingerprints with an equal band are candidates. In each band every one is compared with the smallest, which keeps
-    the comparisons in proportion to the rows however many texts are alike.
+    Texts link when the share of equal places is ``least`` or more, which has to leave fewer unequal places than there
+    are bands: then linked texts always have an equal band. In each band all are compared with the smallest first, and
+    then those with each other that are not connected yet.
     """
-    prints = stored(prints.select("doc_id", "fingerprint"), "fingerprints")
-    different = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    bands = F.array(*[F.concat(F.lit(f"{k}:"), F.substring("fingerprint", 2 * k + 1, 2 * BAND))
-                      for k in range(0, SLOTS, BAND)])
-    banded = different.select(F.explode(bands).alias("band"), "first_id", "fingerprint")
-    centres = banded.groupBy("band").agg(F.min(F.struct("first_id", "fingerprint")).alias("centre"))
-    links = banded.join(centres, "band").where(F.col("first_id") != F.col("centre.first_id")).where(
-        _equal_places(F.col("fingerprint"), F.col("centre.fingerprint")) >= least)
-    groups = components(links.select(F.col("first_id").alias("a"), F.col("centre.first_id").alias("b")))
-    named = different.join(groups, F.col("first_id") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "first_id").alias("group_id"))
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "group_id")
+    equal = math.ceil(least * SLOTS)
+    needed = SLOTS - equal + 1  # so many bands cannot all hold an unequal place
+    if needed > SLOTS // BAND:
+        raise ValueError(f"bands do not find all texts that are {least} alike")
+    prints = stored(prints, "fingerprints")
+    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).select(
+        F.monotonically_increasing_id().alias("node"), F.unhex("fingerprint").alias("print"), "first_id"), "different")
+    bands = F.array(*[F.conv(F.hex(F.substring("print", k * BAND + 1, BAND)), 16, 10).cast("bigint") + F.lit(k << 8 * BAND)
+                      for k in range(needed)])
+    banded = nodes.select("node", F.explode(bands).alias("band"))
+    shared = banded.groupBy("band").agg(F.min("node").alias("centre"), F.count("*").alias("size")).where("size > 1")
+    members = stored(banded.join(shared, "band"), "bands")
+    stars = members.where("node != centre").select("node", "centre").distinct().join(
+        nodes.select("node", "print"), "node").join(
+        nodes.select(F.col("node").alias("centre"), F.col("print").alias("other")), "centre").where(
+        _equal_places(F.col("print"), F.col("other")) >= equal)
+    known = components(stars.select(F.col("node").alias("a"), F.col("centre").alias("b")))
+    links = _missing_links(members, nodes, known, equal)
+    groups = components(links.union(known.select("node", "component")))
+    firsts = groups.join(nodes, "node").groupBy("component").agg(F.min("first_id").alias("group_id"))
+    named = nodes.join(groups.join(firsts, "component"), "node", "left").select(
+        F.hex("print").alias("fingerprint"), F.coalesce("group_id", "first_id").alias("group_id"))
+    return prints.join(named.withColumn("fingerprint", F.lower("fingerprint")), "fingerprint").select(
+        *prints.columns, "group_id")
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of all documents and of their edited copies."""
-    return edited_likeness(read(spark, root, "documents"))
+    """Fingerprints of all documents and of their edited copies, and the groups of documents that are alike."""
+    return similar_texts(edited_likeness(read(spark, root, "documents")))

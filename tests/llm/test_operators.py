@@ -355,6 +355,30 @@ def test_bands_find_similar_texts(spark):
     assert sum(r.group_id == r.doc_id - r.doc_id % 3 for r in found) >= 0.9 * len(texts)
 
 
+def test_groups_equal_brute_force_in_shared_bands(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "BLOCK", 4)
+    draw = np.random.default_rng(7)
+    passage = draw.integers(0, 256, 16)  # four bands that all share
+    prints = draw.integers(0, 256, (40, fingerprints.SLOTS))
+    prints[:, :16] = passage
+    for row in range(10, 40, 3):  # each like the one before it in 52 of 64 places, 12 bands differ
+        prints[row + 1:row + 3] = prints[row]
+        prints[row + 1, 16::4] += 1
+        prints[row + 2, 16::4] += 1
+        prints[row + 2, 17::4] += 1
+    prints = prints[:40].astype(np.uint8)
+    group = np.arange(40)
+    for a in range(40):
+        for b in range(a):
+            if (prints[a] == prints[b]).sum() >= 52:
+                group[group == group[a]] = group[b]
+    smallest = {g: int(np.flatnonzero(group == g)[0]) for g in set(group.tolist())}
+    assert len(smallest) == 20
+    made = spark.createDataFrame([(i, p.tobytes().hex()) for i, p in enumerate(prints)], "doc_id bigint, fingerprint string")
+    found = {r.doc_id: r.group_id for r in fingerprints.similar_texts(made).collect()}
+    assert found == {i: smallest[int(g)] for i, g in enumerate(group)}
+
+
 # ---- pages ----
 
 def test_main_text_of_unseen_layouts():
