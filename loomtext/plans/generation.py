@@ -11,7 +11,7 @@ The state is checkpointed every few rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomtext.functions.annotations import annotation, empty_annotations
@@ -24,17 +24,38 @@ from loomtext.plans.reviews import load_current_reviews
 from loomtext.session import checkpoint_root, read_table
 
 
-def next_token_table(texts: DataFrame, text_col: str = "content", k: int = 50) -> DataFrame:
-    """(a, cands array<struct<b, n>>): the k most frequent successors of each token."""
+def successor_counts(texts: DataFrame, text_col: str = "content") -> DataFrame:
+    """(a, b, n): how often token b follows token a."""
     toks = texts.select(F.transform(F.coalesce(F.regexp_extract_all(F.col(text_col), F.lit(TOKEN_PATTERN), 0),
                                                F.array().cast("array<string>")), F.lower).alias("w"))
     n = F.size("w")
     pairs = explode_rows(toks, [], F.when(n > 1, F.arrays_zip(
         F.slice("w", 1, n - 1).alias("a"), F.slice("w", 2, n - 1).alias("b"))), "p")
-    counts = pairs.groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b")).agg(F.count(F.lit(1)).alias("n"))
-    top = top_k_per_group(counts, ["a"], [F.col("n").desc(), F.col("b")], k)
-    return top.groupBy("a").agg(F.array_sort(F.collect_list(F.struct(-F.col("n"), F.col("b"), F.col("n")))).alias("c")) \
-              .select("a", F.transform("c", lambda x: F.struct(x["b"].alias("b"), x["n"].alias("n"))).alias("cands"))
+    return pairs.groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _candidates(counts: DataFrame) -> DataFrame:
+    """(a, cands array<struct<b, n>>): the counted successors of each token, most frequent first."""
+    return counts.groupBy("a").agg(F.array_sort(F.collect_list(F.struct(-F.col("n"), F.col("b"), F.col("n")))).alias("c")) \
+                 .select("a", F.transform("c", lambda x: F.struct(x["b"].alias("b"), x["n"].alias("n"))).alias("cands"))
+
+
+def next_token_table(texts: DataFrame, text_col: str = "content", k: int = 50, totals: bool = False) -> DataFrame:
+    """(a, cands array<struct<b, n>>): the k most frequent successors of each token.
+
+    With ``totals`` also ``total``, the count of all its successors, which probabilities need.
+    """
+    counts = successor_counts(texts, text_col)
+    table = _candidates(top_k_per_group(counts, ["a"], [F.col("n").desc(), F.col("b")], k))
+    return table.join(counts.groupBy("a").agg(F.sum("n").alias("total")), "a") if totals else table
+
+
+def nucleus_table(counts: DataFrame, top_p: float) -> DataFrame:
+    """(a, cands): per token the fewest most frequent successors whose share of all its successors reaches ``top_p``."""
+    ordered = Window.partitionBy("a").orderBy(F.col("n").desc(), "b").rowsBetween(Window.unboundedPreceding, -1)
+    shares = counts.select("a", "b", "n", F.coalesce(F.sum("n").over(ordered), F.lit(0)).alias("before"),
+                           F.sum("n").over(Window.partitionBy("a")).alias("total"))
+    return _candidates(shares.filter((F.col("before") == 0) | (F.col("before") < F.lit(top_p) * F.col("total"))))
 
 
 MAX_BROADCAST_ROWS = 2_000_000
@@ -262,8 +283,9 @@ def beam_continue(prompts: DataFrame, table: DataFrame, key: str = "prompt_id",
     prompt (a ranked window over at most beam_size * k rows per prompt).
     A hypothesis ends at a stop token, at ``max_new`` tokens, or at a token
     without successors; the best finished or live hypothesis is returned.
+    Probabilities are shares of the table's ``total``; a table without that
+    column holds all successors.
     """
-    from pyspark.sql import Window
     spark = prompts.sparkSession
     checkpoint_root(spark)
     p = prompts.select(key, F.btrim(F.col(text), F.lit(WHITE_SPACE)).alias("p"))
@@ -271,8 +293,10 @@ def beam_continue(prompts: DataFrame, table: DataFrame, key: str = "prompt_id",
     state = p.select(key, "p", F.when(F.length("p") > 0, last).alias("cur"),
                      F.array().cast("array<string>").alias("gen"), F.lit(0.0).alias("logp"),
                      (F.length("p") > 0).alias("live"))
+    total = F.col("total") if "total" in table.columns else F.aggregate(
+        F.col("cands"), F.lit(0).cast("bigint"), lambda acc, c: acc + c["n"])
     succ = _checked_broadcast(table.select(F.col("a").alias("cur"), F.slice("cands", 1, top_k).alias("cands"),
-                                           F.aggregate(F.col("cands"), F.lit(0).cast("bigint"), lambda acc, c: acc + c["n"]).alias("tot")))
+                                           total.alias("tot")))
     stops = list(stop_tokens)
     rank = Window.partitionBy(key).orderBy(F.col("logp").desc(), F.array_join("gen", " "))
     for step in range(int(rounds if rounds is not None else max_new)):
@@ -298,15 +322,6 @@ def beam_continue(prompts: DataFrame, table: DataFrame, key: str = "prompt_id",
                        F.col("logp").alias("log_prob"))
 
 
-def nucleus_filter(cands, top_p: float):
-    """Keep the smallest prefix of count-sorted candidates whose share reaches ``top_p``."""
-    total = F.aggregate(cands, F.lit(0.0), lambda acc, c: acc + c["n"].cast("double"))
-    cum = F.transform(cands, lambda c, i: F.aggregate(F.slice(cands, 1, i + 1), F.lit(0.0),
-                                                      lambda acc, x: acc + x["n"].cast("double")))
-    keep = F.size(F.filter(cum, lambda s: s < F.lit(top_p) * total)) + 1
-    return F.slice(cands, 1, keep)
-
-
 def chat_generate(spark: SparkSession, root: str, mode: str = "beam", beam_size: int = 3, top_p: float = 0.9,
                   max_new: int = 30, stop_tokens: tuple = ("###",)) -> DataFrame:
     """Answer each conversation's chat prompt with a word-pair chat model counted on the turns.
@@ -317,11 +332,13 @@ def chat_generate(spark: SparkSession, root: str, mode: str = "beam", beam_size:
     """
     from loomtext.plans.corpus_models import chat_prompts
     conversations = read_table(spark, root, "conversations")
-    table = next_token_table(conversations, "text", 20)
     prompts = chat_prompts(conversations).select("conv_id", F.col("prompt").alias("text"))
     stops = tuple(t for s in stop_tokens for t in ([s] + list(s)))
     if mode == "beam":
-        return beam_continue(prompts, table, key="conv_id", max_new=max_new, beam_size=beam_size, stop_tokens=stops)
-    nucleus = table.select("a", nucleus_filter(F.col("cands"), top_p).alias("cands"))
+        # The best beam_size hypotheses never need more than beam_size successors of one token.
+        k = max(20, beam_size)
+        return beam_continue(prompts, next_token_table(conversations, "text", k, totals=True), key="conv_id",
+                             max_new=max_new, beam_size=beam_size, top_k=k, stop_tokens=stops)
+    nucleus = nucleus_table(successor_counts(conversations, "text"), top_p)
     out = sample_continue(prompts, nucleus, key="conv_id", max_new=max_new, temperature=1.0, top_k=1 << 20)
     return out.withColumn("log_prob", F.lit(None).cast("double"))

@@ -137,6 +137,19 @@ def test_beam_search_picks_most_probable_path(spark):
     assert got[2].generated == "" and got[2].new_tokens == 0
 
 
+def test_probabilities_count_all_successors(spark):
+    import math
+    from loomtext.plans import generation as g
+    # Made-up texts: "a" is followed by "b" three times and by 27 other tokens once.
+    texts = spark.createDataFrame([("a b",)] * 3 + [(f"a w{i}",) for i in range(27)], "content string")
+    prompts = spark.createDataFrame([(1, "a")], "prompt_id long, text string")
+    best = g.beam_continue(prompts, g.next_token_table(texts, "content", 20, totals=True), max_new=1).first()
+    assert best.generated == "a b" and abs(best.log_prob - math.log(3 / 30)) < 1e-9
+    counts = g.successor_counts(texts, "content")
+    sizes = {p: len(g.nucleus_table(counts, p).first().cands) for p in (0.0, 0.05, 0.5, 0.9, 1.0)}
+    assert sizes == {0.0: 1, 0.05: 1, 0.5: 13, 0.9: 25, 1.0: 28}
+
+
 def test_broadcast_decoding_equals_join_rounds(spark, monkeypatch):
     from loomtext.plans import generation as g
     # Made-up texts and prompts for the test.
