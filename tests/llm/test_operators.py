@@ -313,6 +313,15 @@ def test_one_document_of_each_class_stays(odd_docs, no_docs):
     assert jaccard.keep_one(no_docs).count() == 0
 
 
+def test_different_texts_of_one_id_keep_their_own_class(spark):
+    other = " ".join(f"other{i}" for i in range(40))
+    third = " ".join(f"third{i}" for i in range(40))
+    made = [(3, PLAIN * 3), (7, PLAIN * 3 + "end"), (7, other), (7, third), (7, third), (8, other + " end")]
+    kept = jaccard.keep_one(spark.createDataFrame(made, "doc_id bigint, text string")).collect()
+    assert len(kept) == 3
+    assert {r.text.split()[0] for r in kept} == {"The", "other0", "third0"}
+
+
 def test_components_of_a_long_path(spark):
     path = [(i, i + 1) for i in range(50)] + [(100, 101), (101, 100), (7, 7)]
     found = components.components(spark.createDataFrame(path, "a bigint, b bigint")).collect()
