@@ -25,10 +25,14 @@ from loomtext.llm.language import fold
 TOXIC_SAMPLE = 4_000
 OTHER_SAMPLE = 10_000
 BITS = 20
-#: Features must occur in so many toxic texts, and this many times as often there as elsewhere.
+#: Features must occur in so many toxic texts, and this many times as often there as in clean ones.
 LEAST_TEXTS = 4
 LEAST_LIFT = 5
+#: Standard deviations by which the count of toxic texts with a feature may be too high.
+SPREAD = 2.0
 THRESHOLD = 0.7
+#: A threshold chosen on held-out labels may lose one clean text in a hundred only for so many toxic ones in a hundred.
+CLEAN_WORTH = 5
 #: Distinct words whose weights a Python worker remembers; beyond it the memory is cleared.
 WORD_CACHE = 1_000_000
 _WORD = re.compile(r"[^\W\d_]{2,}")
@@ -80,7 +84,11 @@ def fit_pu(toxic: list[np.ndarray], other: list[np.ndarray], prior: float, steps
         return ToxicityModel({}, -5.0)
     in_toxic = np.bincount(np.concatenate(toxic), minlength=1 << BITS)
     in_other = np.bincount(np.concatenate(other), minlength=1 << BITS)
-    lift = (in_toxic / len(toxic)) / ((in_other + 1) / len(other))
+    # The unlabelled texts hold toxic ones too, so their rate is that of clean texts only after those are taken out. How
+    # many there are is known the less, the fewer toxic texts have a feature; no more are taken out than is likely.
+    sure = np.maximum(in_toxic - SPREAD * np.sqrt(in_toxic), 0)
+    in_clean = np.maximum(in_other - prior * len(other) * sure / len(toxic), 0) / max(1 - prior, 1e-3)
+    lift = (in_toxic / len(toxic)) / ((in_clean + 1) / len(other))
     chosen = np.flatnonzero((in_toxic >= LEAST_TEXTS) & (lift >= LEAST_LIFT)).astype(np.int32)
 
     def matrix(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -119,30 +127,60 @@ def _feature_rows(docs: DataFrame) -> list[np.ndarray]:
     return [x.values.to_numpy() for x in docs.select("text").mapInArrow(run, "found array<int>").toArrow()["found"]]
 
 
+def _known(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """One label (doc_id, toxic) for each labelled id of ``docs``; an id labelled both ways counts as toxic."""
+    return labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
+        F.max("toxic").alias("toxic")).join(docs.select("doc_id"), "doc_id", "left_semi")
+
+
+def _drawn(df: DataFrame, most: int, of: int) -> DataFrame:
+    return df.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, most / max(of, 1))))
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on a bounded sample of ``docs`` (doc_id, text), with ``labels`` (doc_id, toxic) naming confirmed ones.
 
-    Null and repeated labels are ignored; an id labelled both ways counts as toxic. The share of toxic texts comes from
-    all labels.
+    Null and repeated labels are ignored, and so are those of other documents. The share of toxic texts comes from all
+    labels that are left.
     """
-    known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
-        F.max("toxic").alias("toxic"))
+    known = _known(docs, labels)
     labelled, toxic = known.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     total = docs.count()
     if not toxic or not total:
         return fit_pu([], [], 0.0)
-
-    def drawn(df: DataFrame, most: int, of: int) -> DataFrame:
-        return df.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, most / of)))
-
     # Bounded by TOXIC_SAMPLE, so the ids can go to every task.
-    confirmed = F.broadcast(drawn(known.where("toxic = 1"), TOXIC_SAMPLE, toxic).select("doc_id"))
+    confirmed = F.broadcast(_drawn(known.where("toxic = 1"), TOXIC_SAMPLE, toxic).select("doc_id"))
     return fit_pu(_feature_rows(docs.join(confirmed, "doc_id", "left_semi")),
-                  _feature_rows(drawn(docs, OTHER_SAMPLE, total)), toxic / labelled)
+                  _feature_rows(_drawn(docs, OTHER_SAMPLE, total)), toxic / labelled)
+
+
+def best_threshold(docs: DataFrame, labels: DataFrame, model: ToxicityModel) -> float:
+    """The score from which a text counts as toxic, chosen on labelled documents that ``model`` has not seen.
+
+    It gains the most toxic texts, less ``CLEAN_WORTH`` times the share of clean ones that it loses. A bounded sample of
+    both decides. Without labels of both kinds it is ``THRESHOLD``.
+    """
+    known = _known(docs, labels)
+    kinds = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    if len(kinds) < 2:
+        return THRESHOLD
+    drawn = F.broadcast(_drawn(known.where("toxic = 1"), TOXIC_SAMPLE, kinds[1]).union(
+        _drawn(known.where("toxic = 0"), OTHER_SAMPLE, kinds[0])))
+    scored = score(docs.select("doc_id", "text").join(drawn, "doc_id"), model, "score__toxicity")
+    counts = np.zeros((2, 101))
+    for r in scored.groupBy("toxic", F.floor(F.col("score__toxicity") * 100).cast("int").alias("cent")).count().collect():
+        counts[r.toxic, r.cent] = r["count"]
+    reached = counts[:, ::-1].cumsum(axis=1)[:, ::-1] / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    gain = reached[1] - CLEAN_WORTH * reached[0]
+    return float(100 - np.argmax(gain[::-1])) / 100  # the highest of equally good ones
 
 
 def score(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
-    """``docs`` with a score column made from ``text`` alone."""
+    """``docs`` with a score column made from ``text`` alone; a column of that name is replaced.
+
+    Null, empty and repeated texts are scored like any other, and texts of any length as a whole.
+    """
+    docs = docs.drop(name)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     place = docs.columns.index("text")
 
