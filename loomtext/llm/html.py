@@ -23,8 +23,10 @@ from loomtext.llm.common import read
 BLOCKS = set("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td
 tfoot th thead tr ul""".split())
-UNREAD = {"head", "script", "style", "noscript", "template", "textarea", "select", "button", "svg", "iframe", "object"}
-VOID = {"hr"}
+#: Elements whose content is not read, and those of them that hold no blocks: the next block ends one left open.
+UNREAD = {"title", "script", "style", "noscript", "template", "textarea", "select", "button", "svg", "iframe", "object"}
+INLINE = {"select", "button", "svg"}
+VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: An element that opens closes these open ones, up to the nearest of the second set.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -41,7 +43,9 @@ class Page(HTMLParser):
         self.parents, self.features, self.texts, self.wanted = [-1], [["tag=page"]], [None], [False]
         self.open: list[tuple[str, int]] = [("page", 0)]
         self.run: list[str] = []
-        self.linked = self.in_link = self.unread = 0
+        self.linked = 0
+        self.link: int | None = None  # how many elements were open where the present link began
+        self.unread: list[str] = []  # the element that is not read, and those open within it
         self.feed(html)
         self.close()
         self._end_run()
@@ -52,7 +56,7 @@ class Page(HTMLParser):
             size = len(text)
             self._add([f"size={min(size.bit_length(), 9)}", f"links={min(4, 4 * self.linked // size)}",
                        f"ends={text[-1] in '.!?:;…。'}", "run"], text)
-        self.run, self.linked, self.in_link = [], 0, 0
+        self.run, self.linked = [], 0
 
     def _add(self, features: list[str], text: str | None = None, wanted: bool | None = None) -> int:
         parent = self.open[-1][1]
@@ -66,19 +70,21 @@ class Page(HTMLParser):
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] in tags:
                 del self.open[i:]
+                if self.link and self.link > i:
+                    self.link = None
                 return
             if self.open[i][0] in within:
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in UNREAD:
-            self.unread += 1
-        elif tag == "body":
-            self.unread = 0
-        if self.unread:
+        if self.unread and (tag == "body" or tag in BLOCKS and self.unread[0] in INLINE):
+            self.unread = []
+        if self.unread or tag in UNREAD:
+            if tag not in VOID:
+                self.unread.append(tag)
             return
         if tag == "a":
-            self.in_link = 1
+            self.link = len(self.open)
         elif tag == "br":
             self.run.append(" ")
         elif tag in BLOCKS:
@@ -98,12 +104,14 @@ class Page(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in UNREAD:
-            self.unread = max(0, self.unread - 1)
-        elif self.unread:
+        if tag in self.unread:
+            del self.unread[len(self.unread) - 1 - self.unread[::-1].index(tag):]
+            return
+        if self.unread and all(tag != name for name, _ in self.open):
             return
-        elif tag == "a":
-            self.in_link = 0
+        self.unread = []  # an element around it ends
+        if tag == "a":
+            self.link = None
         elif tag in BLOCKS:
             self._end_run()
             self._close({tag}, set())
@@ -111,7 +119,7 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.unread:
             self.run.append(data)
-            self.linked += self.in_link * len(data)
+            self.linked += len(data) if self.link else 0
 
 
 class TreeModel:
@@ -200,11 +208,12 @@ def labelled_pages(count: int = 240, seed: int = 7) -> list[str]:
     def noise() -> str:
         tag = draw.choice(list(PARTS))
         name = draw.choice(PARTS[tag].split())
-        tag = tag if draw.random() < 0.5 else "div"
+        tag = tag if draw.random() < 0.5 else draw.choice(["div"] * 5 + ["td"])
+        bare = " ".join(f"<a href=x>{words(1, 3)}</a>" for _ in range(draw.randint(2, 6)))
         links = "".join(f"<li><a href=x>{words(1, 3)}</a></li>" for _ in range(draw.randint(2, 6)))
-        inner = draw.choice([f"<ul>{links}</ul>", f"<p>{words(3, 40)}.</p>" * draw.randint(1, 3), words(2, 25) + ".",
+        inner = draw.choice([f"<ul>{links}</ul>", bare, f"<p>{words(3, 40)}.</p>" * draw.randint(1, 3), words(2, 25) + ".",
                              f"<h3>{words(1, 3)}</h3><p>{words(4, 30)}.</p>"])
-        named = "" if tag != "div" and draw.random() < 0.5 else f' {draw.choice(["class", "id"])}="{name}"'
+        named = "" if tag not in ("div", "td") and draw.random() < 0.5 else f' {draw.choice(["class", "id"])}="{name}"'
         return f'<{tag}{named} data-wanted="0">{inner}</{tag}>'
 
     pages = []
@@ -212,10 +221,13 @@ def labelled_pages(count: int = 240, seed: int = 7) -> list[str]:
         body = [f"<h1>{words(2, 9)}</h1>", *[prose() for _ in range(draw.randint(1, 12))]]
         for _ in range(draw.choice([0, 0, 1, 2])):
             body.insert(draw.randint(1, len(body)), noise())
-        tag = draw.choice(["article", "article", "main", "div", "div", "section"])
+        tag = draw.choice(["article", "article", "main", "div", "div", "section", "td"])
         name = "" if tag in ("article", "main") and draw.random() < 0.6 else f' class="{draw.choice(MAIN)}"'
         page = f'<{tag}{name} data-wanted="1">{"".join(body)}</{tag}>'
-        around = lambda: "".join(noise() for _ in range(draw.randint(1, 3)))
+
+        def around() -> str:
+            return "".join(noise() for _ in range(draw.randint(1, 3)))
+
         if draw.random() < 0.4:
             page = f'<div class="{draw.choice(PLAIN)}">{page}{around()}</div>'
         pages.append(f"<html><body>{around()}{page}{around()}</body></html>")
@@ -228,7 +240,11 @@ def fit_default() -> TreeModel:
 
 
 def extract(pages: DataFrame, model: TreeModel, html: str = "html") -> DataFrame:
-    """``page_id``, ``url``, ``text`` and ``n_chars`` of each page. A null or empty page has an empty text."""
+    """``page_id``, ``url``, ``text`` and ``n_chars`` of each page. A null or empty page has an empty text.
+
+    Tags may be left open or out, as browsers allow. Repeated rows are extracted each for itself, pages of any length as
+    a whole; an empty table gives no rows.
+    """
     weights, edges = dict(model.weights), model.edges
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

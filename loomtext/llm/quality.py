@@ -24,6 +24,16 @@ RULES: dict[str, str] = {
     "word_length": "word_chars < 2 * n_words or word_chars > 20 * n_words",
     "capitals": "2 * n_capitals > n_letters",
 }
+#: The same rules for text in any script: where no spaces part the words, two letters count as one.
+ANY_SCRIPT: dict[str, str] = {
+    "few_words": "n_words + n_unspaced div 2 < 10",
+    "repeated_windows": "100 * n_repeat_words > 20 * n_words",
+    "symbols": "10 * n_symbols > n_words + n_unspaced div 2 + 10",
+    "repeated_lines": "2 * n_dup_lines > n_lines",
+    "word_length": "word_chars < 2 * n_words or word_chars - n_unspaced > 20 * n_words",
+    "capitals": "2 * n_capitals > n_letters",
+}
+UNSPACED = "Han Hiragana Katakana Thai Lao Khmer Myanmar Tibetan".split()
 POLICIES: dict[str, tuple[str, ...]] = {
     "length_and_repeats": ("few_words", "repeated_windows"),
     "all_rules": tuple(RULES),
@@ -73,6 +83,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long"),
         "n_letters": _length(F.regexp_replace(t, "\\P{L}+", "")),
         "n_capitals": _length(F.regexp_replace(t, "\\P{Lu}+", "")),
+        "n_unspaced": _length(F.regexp_replace(t, f"[^{''.join(f'\\p{{Is{x}}}' for x in UNSPACED)}]+", "")),
     }
     return df.select(*[F.col(c) for c in have if c not in measured], *[v.alias(k) for k, v in measured.items()])
 
@@ -116,9 +127,9 @@ def ablation(rows: DataFrame, policy: tuple[str, ...], rules: dict[str, str] | N
 
 
 def keep_good(docs: DataFrame, policy: str = "all_rules") -> DataFrame:
-    """The rows of ``docs`` that pass a policy, with the columns of ``docs``."""
+    """The rows of ``docs`` that pass a policy, with the columns of ``docs``. Texts may be in any script."""
     held = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row__quality")
-    rows = ledger(docs.select(held, F.col("text")))
+    rows = ledger(docs.select(held, F.col("text")), ANY_SCRIPT)
     return rows.where(passes(policy_mask(POLICIES[policy]))).select("row__quality.*")
 
 

@@ -142,8 +142,8 @@ def _spans(pieces: Column, rank: int, rule: Rule) -> Column:
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, key: str = "doc_id",
-                 text: str = "text") -> DataFrame:
-    """``docs`` with ``secrets``: an array of (start, rank, end, kind) in order of start, then of the rules.
+                 text: str = "text", name: str = "secrets") -> DataFrame:
+    """``docs`` with ``secrets`` (or another ``name``): an array of (start, rank, end, kind) in order of start, then of the rules.
 
     Spans are in code points, the end exclusive. A null or empty text has none. Rows that repeat a key are scanned each
     for itself; a null key is a key like any other.
@@ -161,21 +161,21 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, key: str = "d
             hit = F.coalesce(F.array_contains("kinds__secrets", rule.kind), F.lit(False)) & hit
         pieces[f"{rule.kind}__secrets"] = F.when(hit, _pieces(content, rule))
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
-    spans = [F.coalesce(_spans(F.col(name), rank, rule), none) for rank, (name, rule) in enumerate(zip(pieces, rules))]
-    return joined.withColumns(pieces).withColumn("secrets", F.sort_array(F.concat(*spans))).drop(
+    spans = [F.coalesce(_spans(F.col(piece), rank, rule), none) for rank, (piece, rule) in enumerate(zip(pieces, rules))]
+    return joined.withColumns(pieces).withColumn(name, F.sort_array(F.concat(*spans))).drop(
         "key__secrets", "kinds__secrets", *pieces)
 
 
-def redact(docs: DataFrame, mark: str = "[removed]", text: str = "text") -> DataFrame:
+def redact(docs: DataFrame, mark: str = "[removed]", text: str = "text", name: str = "secrets") -> DataFrame:
     """``docs`` from :func:`find_secrets` with each secret replaced by ``mark``; overlapping spans become one mark."""
     start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-    cut = F.aggregate("secrets", start, lambda a, s: F.struct(
+    cut = F.aggregate(name, start, lambda a, s: F.struct(
         F.when(s["start"] >= a["at"], F.concat(
             a["done"], F.substring(F.col(text), a["at"] + 1, s["start"] - a["at"]), F.lit(mark))).otherwise(
                 a["done"]).alias("done"),
         F.greatest(a["at"], s["end"]).alias("at")), lambda a: F.concat(
             a["done"], F.substring(F.col(text), a["at"] + 1, F.length(text))))
-    return docs.withColumn(text, F.when(F.size("secrets") > 0, cut).otherwise(F.col(text)))
+    return docs.withColumn(text, F.when(F.size(name) > 0, cut).otherwise(F.col(text)))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
