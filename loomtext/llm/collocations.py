@@ -31,7 +31,7 @@ MAP_BITS = 26
 SPARSE = 8
 #: Bytes of text cut into words at once, and words held before they are counted.
 RUN = 1 << 20
-HELD = 1 << 22
+HELD = 1 << 21
 #: Distinct words that a Python worker remembers; beyond it they are sent on or forgotten.
 WORD_CACHE = 500_000
 #: A break between pieces of text: no UTF-8 text holds this byte, and no word has this code.
@@ -156,9 +156,9 @@ def _phrase_counter(words: dict[str, Frequent], pairs: dict[str, Frequent] | Non
         for lang, found in _runs(batches):
             if lang not in words or pairs and lang not in pairs:
                 continue  # no frequent ones in this language
+            if sum(map(len, known.values())) > WORD_CACHE:
+                known.clear()
             own = known[lang]
-            if len(own) > WORD_CACHE:
-                own.clear()
             new = list(set(found).difference(own))
             codes = words[lang].codes(np.fromiter(map(_word_key, new), np.uint64, len(new)))
             own.update(zip(new, codes.tolist(), strict=True))
