@@ -1,16 +1,23 @@
 """Saving and loading fitted models by ``(name, lang)`` under a model folder.
 
-A model lives at ``<root>/<name>/<lang>``: its tables as Parquet and its
-parameters and plain values as one JSON line, all written by Spark, so the
-folder may be on any Hadoop file system. Loading a name or language that
-was never saved raises ``FileNotFoundError``.
+A model lives at ``<root>/<name>/<lang>``, each version in a folder of its
+own: tables as Parquet, parameters and plain values as one JSON line, all
+written by Spark, so the folder may be on any Hadoop file system. Loading a
+name or language that was never saved raises ``FileNotFoundError``.
 """
 
 from __future__ import annotations
 
 import json
+import time
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+#: Which version of a model was saved when; the latest is current.
+POINTER = "saved bigint, version string"
 
 
 def model_path(root: str, name: str, lang: str = "en") -> str:
@@ -31,45 +38,29 @@ def _classes():
 
 
 def save_model(model, root: str, name: str, lang: str = "en") -> str:
-    path = model_path(root, name, lang)
-    model.save(path)
-    return path
+    """Write a version of its own, then the line that makes it current. A save that stops leaves the earlier version.
+
+    Returns the folder of the version.
+    """
+    base = model_path(root, name, lang)
+    version = uuid.uuid4().hex[:12]
+    model.save(f"{base}/{version}")
+    spark = SparkSession.getActiveSession()
+    spark.createDataFrame([(time.time_ns(), version)], POINTER).coalesce(1).write.mode("append").json(f"{base}/current")
+    return f"{base}/{version}"
 
 
 def load_model(spark: SparkSession, root: str, name: str, lang: str = "en"):
-    path = model_path(root, name, lang)
+    """The current version of a model."""
+    base = model_path(root, name, lang)
     try:
-        rows = spark.read.text(f"{path}/metadata").collect()
-    except Exception as exc:
-        raise FileNotFoundError(f"no model {name!r} ({lang}) under {root}") from exc
-    if not rows:
+        saved = spark.read.schema(POINTER).json(f"{base}/current").orderBy(F.desc("saved")).first()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        saved = None
+    if saved is None:
         raise FileNotFoundError(f"no model {name!r} ({lang}) under {root}")
-    meta = json.loads(rows[0][0])
-    cls = _classes()[meta["class"]]
-    return cls.load(spark, path)
-
-
-class ModelBundle:
-    """Several named models saved and loaded together (for example encoder + classifier)."""
-
-    def __init__(self, parts: dict):
-        self.parts = parts
-
-    def save(self, root: str, name: str, lang: str = "en") -> str:
-        base = model_path(root, name, lang)
-        for part, model in self.parts.items():
-            model.save(f"{base}/{part}")
-        return base
-
-    @classmethod
-    def load(cls, spark: SparkSession, root: str, name: str, lang: str, parts: list[str]) -> "ModelBundle":
-        base = model_path(root, name, lang)
-        loaded = {}
-        for part in parts:
-            try:
-                rows = spark.read.text(f"{base}/{part}/metadata").collect()
-            except Exception as exc:
-                raise FileNotFoundError(f"no model {name!r} ({lang}) under {root}") from exc
-            meta = json.loads(rows[0][0])
-            loaded[part] = _classes()[meta["class"]].load(spark, f"{base}/{part}")
-        return cls(loaded)
+    path = f"{base}/{saved.version}"
+    meta = json.loads(spark.read.text(f"{path}/metadata").first()[0])
+    return _classes()[meta["class"]].load(spark, path)

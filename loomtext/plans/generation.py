@@ -78,7 +78,8 @@ def _draw(seed: int, key, step: int) -> float:
     return int(hashlib.md5(f"{seed}:{key}:{step}".encode()).hexdigest()[:8], 16) / 4294967296.0
 
 
-def _decode_partition(shared, key: str, top_k: int, temperature: float, no_repeat_ngram: int, seed: int):
+def _decode_partition(shared, key: str, top_k: int, temperature: float, no_repeat_ngram: int, seed: int, min_new: int,
+                      stops: frozenset):
     """mapInPandas body: decode every prompt of a batch against the broadcast next-token table.
 
     Rows carry the trimmed prompt ``p``, its limit ``L`` and its last token
@@ -92,13 +93,17 @@ def _decode_partition(shared, key: str, top_k: int, temperature: float, no_repea
             gens, counts = [], []
             for k, text, limit, start in zip(pdf[key], pdf["p"], pdf["L"], pdf["cur"]):
                 cur = start if isinstance(start, str) else None
-                out = []
-                pairs = set()
+                out, met, tokens = [], {(cur,)} if no_repeat_ngram == 1 else set(), [cur]
                 step = 0
                 while cur is not None and len(out) < int(limit):
-                    cands = table.get(cur, [])[:top_k]
-                    if no_repeat_ngram == 2:
-                        cands = [c for c in cands if (cur, c[0]) not in pairs]
+                    early = len(out) < min_new
+                    latest = tuple(tokens[max(0, len(tokens) - no_repeat_ngram + 1):])
+                    for state in (cur, "") if early else (cur,):
+                        cands = [c for c in table.get(state, []) if not (early and c[0] in stops)][:top_k]
+                        if no_repeat_ngram:
+                            cands = [c for c in cands if (*latest, c[0]) not in met]
+                        if cands:
+                            break
                     if not cands:
                         break
                     if temperature <= 0:
@@ -112,8 +117,11 @@ def _decode_partition(shared, key: str, top_k: int, temperature: float, no_repea
                             if acc > target:
                                 nxt = b
                                 break
-                    pairs.add((cur, nxt))
+                    if nxt in stops:
+                        break
+                    met.add((*latest, nxt))
                     out.append(nxt)
+                    tokens.append(nxt)
                     cur = nxt
                     step += 1
                 gens.append(text + " " + " ".join(out) if out else text)
@@ -125,18 +133,21 @@ def _decode_partition(shared, key: str, top_k: int, temperature: float, no_repea
 
 def sample_continue(prompts: DataFrame, table: DataFrame, key: str = "prompt_id", text: str = "text",
                     max_new: int | F.Column = 50, min_new: int = 0, top_k: int = 50, temperature: float = 0.7,
-                    no_repeat_ngram: int = 2, seed: int = 42, rounds: int | None = None) -> DataFrame:
+                    no_repeat_ngram: int = 2, seed: int = 42, rounds: int | None = None, stop_tokens: tuple = (),
+                    start: str | None = None) -> DataFrame:
     """(key, generated, new_tokens): prompt text, a space and the drawn tokens.
 
-    A word-pair model has no end token, so a continuation stops only at its
-    length limit or at a token without successors; ``min_new`` is therefore
-    met whenever the model can continue.
+    A continuation begins at the prompt's last token, or in the state ``start``. It stops at its length limit, at a token
+    of ``stop_tokens``, which is not written, or at one without successors. Before ``min_new`` tokens it does not stop:
+    stop tokens are not drawn, and where a token has no successor those of the state '' take their place. No run of
+    ``no_repeat_ngram`` tokens comes twice (0: no such rule).
     """
     spark = prompts.sparkSession
     limit = max_new if isinstance(max_new, F.Column) else F.lit(int(max_new))
     p = prompts.select(key, F.btrim(F.col(text), F.lit(WHITE_SPACE)).alias("p"), limit.alias("L"))
     last = F.element_at(F.regexp_extract_all(F.col("p"), F.lit(TOKEN_PATTERN), 0), -1)
-    state = p.select(key, "p", "L", F.lower(F.when(F.length("p") > 0, last)).alias("cur"),
+    first = F.lower(last) if start is None else F.lit(start)
+    state = p.select(key, "p", "L", F.when(F.length("p") > 0, first).alias("cur"),
                      F.array().cast("array<string>").alias("gen"), (F.length("p") > 0).alias("live"))
     state = state.withColumn("start", F.col("cur"))
     checkpoint_root(spark)
@@ -148,18 +159,34 @@ def sample_continue(prompts: DataFrame, table: DataFrame, key: str = "prompt_id"
         shared = spark.sparkContext.broadcast(lookup)
         key_type = prompts.schema[key].dataType.simpleString()
         rows_in = state.select(key, "p", "L", "cur")
-        return rows_in.mapInPandas(_decode_partition(shared, key, top_k, temperature, no_repeat_ngram, seed),
+        return rows_in.mapInPandas(_decode_partition(shared, key, top_k, temperature, no_repeat_ngram, seed, min_new,
+                                                     frozenset(stop_tokens)),
                                    f"{key} {key_type}, generated string, new_tokens int")
     n_rounds = rounds if rounds is not None else (state.agg(F.max("L")).first()[0] or 0)
     succ = small.select(F.col("a").alias("cur"), "cands")
+    none = F.array().cast("array<struct<b:string,n:bigint>>")
+    anywhere = small.filter("a = ''").select("cands").first() if min_new else None  # at most the successors of one token
+    fallback = none if anywhere is None else F.array(*[
+        F.struct(F.lit(c.b).alias("b"), F.lit(c.n).cast("bigint").alias("n")) for c in anywhere.cands[:top_k + len(stop_tokens)]])
     for step in range(int(n_rounds)):
         j = state.join(succ, "cur", "left")
-        cands = F.slice(F.coalesce(F.col("cands"), F.array().cast("array<struct<b:string,n:bigint>>")), 1, top_k)
-        if no_repeat_ngram == 2:
-            # Word pairs generated so far: (start, g0), (g0, g1), ...
-            history = F.zip_with(F.concat(F.array(F.col("start")), F.col("gen")), F.col("gen"),
-                                 lambda a, b: F.concat_ws("\u0001", a, b))
-            cands = F.filter(cands, lambda c: ~F.array_contains(history, F.concat_ws("\u0001", F.col("cur"), c["b"])))
+        early = F.size("gen") < min_new
+        tokens = F.concat(F.array(F.col("start")), F.col("gen"))
+        latest = F.slice(tokens, F.greatest(F.size(tokens) - no_repeat_ngram + 2, F.lit(1)), max(no_repeat_ngram - 1, 0))
+        met = F.transform(F.sequence(F.lit(1), F.greatest(F.size(tokens) - no_repeat_ngram + 1, F.lit(1))),
+                          lambda i: F.array_join(F.slice(tokens, i, max(no_repeat_ngram, 1)), "\u0001"))
+
+        def allowed(found):
+            """The successors that may follow, of the ``top_k`` first ones."""
+            if stop_tokens and min_new:
+                found = F.filter(found, lambda c: ~(early & c["b"].isin(*stop_tokens)))
+            found = F.slice(found, 1, top_k)
+            return found if not no_repeat_ngram else F.filter(found, lambda c: ~F.array_contains(
+                met, F.array_join(F.concat(latest, F.array(c["b"])), "\u0001")))
+
+        cands = allowed(F.coalesce(F.col("cands"), none))
+        if min_new:
+            cands = F.when(early & (F.size(cands) == 0), allowed(fallback)).otherwise(cands)
         if temperature <= 0:
             pick = F.get(cands, 0)["b"]
         else:
@@ -174,6 +201,8 @@ def sample_continue(prompts: DataFrame, table: DataFrame, key: str = "prompt_id"
             pick = F.get(cands, F.when(running["i"] >= 0, running["i"]).otherwise(F.size(cands) - 1))["b"]
         active = F.col("live") & (F.size("gen") < F.col("L"))
         stepped = j.withColumn("__next", F.when(active, pick))
+        if stop_tokens:
+            stepped = stepped.withColumn("__next", F.when(~F.col("__next").isin(*stop_tokens), F.col("__next")))
         grows = active & F.col("__next").isNotNull()
         state = stepped.select(
             key, "p", "L", "start", F.when(grows, F.col("__next")).otherwise(F.col("cur")).alias("cur"),
@@ -199,6 +228,24 @@ def prompt_continue_sampled(spark: SparkSession, root: str, top_k: int = 50, tem
                            temperature=temperature, seed=seed)
 
 
+def fit_continuation(texts: DataFrame, text_col: str, name: str, k: int = 50) -> ContinuationModel:
+    """The word-pair model ``name``. Its state '' holds the most frequent tokens, for where nothing is known to follow."""
+    table = next_token_table(texts, text_col, k)
+    words = successor_counts(texts, text_col).groupBy(F.lit("").alias("a"), "b").agg(F.sum("n").alias("n"))
+    anywhere = _candidates(top_k_per_group(words, ["a"], [F.col("n").desc(), F.col("b")], k))
+    return ContinuationModel({"model_name": name}, {"next": table.union(anywhere)})
+
+
+def supplied_chat_model(rows: DataFrame, name: str) -> ContinuationModel:
+    """A chat model given as (token, next_token, level): a next token weighs 2 to the power of its level.
+
+    An answer begins in the state '' and ends at ``<eot>``.
+    """
+    counts = rows.select(F.col("token").alias("a"), F.col("next_token").alias("b"),
+                         F.pow(F.lit(2), F.col("level")).cast("bigint").alias("n"))
+    return ContinuationModel({"model_name": name}, {"next": _candidates(counts)}, {"start": "", "stops": ["<eot>"]})
+
+
 class ContinuationModel(ModelStage):
     """Documents → one ``document`` annotation: the prompt and its sampled continuation.
 
@@ -224,7 +271,9 @@ class ContinuationModel(ModelStage):
                               min_new=int(self.conf.get("minOutputLength", 0)),
                               top_k=int(self.conf.get("topK", 50)) if int(self.conf.get("topK", 50)) > 0 else 1 << 20,
                               temperature=float(self.conf.get("temperature", 1.0)) if sample else 0.0,
-                              seed=int(self.conf.get("seed", 42)))
+                              no_repeat_ngram=int(self.conf.get("noRepeatNgramSize", 2)),
+                              seed=int(self.conf.get("seed", 42)), stop_tokens=tuple(self.values.get("stops", ())),
+                              start=self.values.get("start"))
         gen = out.select(key, F.array(annotation("document", F.lit(0), F.length("generated") - 1, F.col("generated"),
                                                  F.create_map(F.lit("new_tokens"), F.col("new_tokens").cast("string"))))
                          .alias(self.output_col))
@@ -232,7 +281,7 @@ class ContinuationModel(ModelStage):
 
 
 def preset_continue_small(spark: SparkSession, root: str) -> DataFrame:
-    """The stored continue_small spec on completion prompts, with a model counted on reviews."""
+    """The stored continue_small spec on all prompts, with a model counted on reviews."""
     from loomtext.plans.specs import ModelRegistry, apply_spec, load_spec
     spec = load_spec(spark, read_table(spark, root, "pipeline_specs"), "continue_small")
     for st in spec["stages"]:
@@ -241,20 +290,15 @@ def preset_continue_small(spark: SparkSession, root: str) -> DataFrame:
             top_k = int(st["params"].get("topK", 50))
     registry = ModelRegistry(spark)
     cur = load_current_reviews(spark, root, ["content"])
-    registry.register("lm_small", ContinuationModel({"model_name": "lm_small"},
-                                                    {"next": next_token_table(cur, "content", top_k).checkpoint()}))
-    prompts = read_table(spark, root, "prompts").filter(F.col("kind") == "completion").select("prompt_id", "text")
+    registry.register("lm_small", fit_continuation(cur, "content", "lm_small", top_k))
+    prompts = read_table(spark, root, "prompts").select("prompt_id", "text")
     out = apply_spec(prompts, spec, registry)
     return out.select("prompt_id", "text", F.col("generated_text")[0]["result"].alias("generated_text"),
                       F.col("generated_text")[0]["metadata"]["new_tokens"].cast("int").alias("new_tokens"))
 
 
 def preset_continue_chat(spark: SparkSession, root: str) -> DataFrame:
-    """The stored continue_chat spec on role-tagged chat prompts, greedy, up to 50 new tokens.
-
-    The chat model named by the spec is counted from the conversation turns
-    themselves (a word-pair model standing in for an imported network).
-    """
+    """The stored continue_chat spec on role-tagged chat prompts: greedy answers of up to 50 tokens by the chat model."""
     from loomtext.plans.corpus_models import chat_prompts
     from loomtext.plans.specs import ModelRegistry, apply_spec, load_spec
     spec = load_spec(spark, read_table(spark, root, "pipeline_specs"), "continue_chat")
@@ -265,8 +309,7 @@ def preset_continue_chat(spark: SparkSession, root: str) -> DataFrame:
             name = st["params"].get("model_name", name)
     conversations = read_table(spark, root, "conversations")
     registry = ModelRegistry(spark)
-    registry.register(name, ContinuationModel({"model_name": name},
-                                              {"next": next_token_table(conversations, "text").checkpoint()}))
+    registry.register(name, supplied_chat_model(read_table(spark, root, "chat_model"), name))
     prompts = chat_prompts(conversations).select("conv_id", F.col("prompt").alias("text"))
     out = apply_spec(prompts, spec, registry)
     return out.select("conv_id", F.col("generation")[0]["result"].alias("generation"),
@@ -340,5 +383,6 @@ def chat_generate(spark: SparkSession, root: str, mode: str = "beam", beam_size:
         return beam_continue(prompts, next_token_table(conversations, "text", k, totals=True), key="conv_id",
                              max_new=max_new, beam_size=beam_size, top_k=k, stop_tokens=stops)
     nucleus = nucleus_table(successor_counts(conversations, "text"), top_p)
-    out = sample_continue(prompts, nucleus, key="conv_id", max_new=max_new, temperature=1.0, top_k=1 << 20)
+    out = sample_continue(prompts, nucleus, key="conv_id", max_new=max_new, temperature=1.0, top_k=1 << 20,
+                          stop_tokens=stops)
     return out.withColumn("log_prob", F.lit(None).cast("double"))

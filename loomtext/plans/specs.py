@@ -28,8 +28,11 @@ EXACT_KINDS = (
     "universal_sentence_encoder", "sentiment_dl_model", "bert_for_sequence_classification",
     "bert_sequence_classifier", "bert_classifier", "ner_converter", "ner_dl",
 )
-# The model (name, language) of a stage that names none.
-DEFAULT_MODELS = {"language_detector": ("ld_wiki_229", "xx")}
+# The model of a stage that names none; other model stages then go by their own name.
+DEFAULT_MODELS = {"language_detector": "ld_wiki_229", "word_embeddings": "glove_100d", "lemmatizer": "lemma_antbnc",
+                  "ner_dl": "ner_dl_bert", "spell_checker": "spellcheck_dl"}
+# The language of a stage that names none, if it isn't English: models that serve several.
+DEFAULT_LANGS = {"language_detector": "xx", "marian_transformer": "xx"}
 # Alternative names accepted for the same kinds.
 ALIASES = {"ner_dl_model": "ner_dl", "pretrained": "word_embeddings"}
 
@@ -144,7 +147,7 @@ def _model_name(kind: str, name: str, params: dict) -> str:
     for key in ("model_name", "pretrained_model", "pretrained"):
         if params.get(key):
             return params[key]
-    return DEFAULT_MODELS.get(kind, (name,))[0]
+    return DEFAULT_MODELS.get(kind, name)
 
 
 def build_stage(name: str, params: dict, registry: ModelRegistry | None):
@@ -165,7 +168,7 @@ def build_stage(name: str, params: dict, registry: ModelRegistry | None):
     if kind == "stemmer":
         return Stemmer(params)
     model_name = _model_name(kind, name, params)
-    lang = params.get("lang") or DEFAULT_MODELS.get(kind, (name, "en"))[1]
+    lang = params.get("lang") or DEFAULT_LANGS.get(kind, "en")
     if registry is None:
         raise KeyError(f"stage {name!r} needs model {model_name!r} but no model registry was given")
     model = registry.get(model_name, lang)
