@@ -33,7 +33,7 @@ SPARSE = 8
 RUN = 1 << 20
 HELD = 1 << 21
 #: Distinct words that a Python worker remembers; beyond it they are sent on or forgotten.
-WORD_CACHE = 500_000
+WORD_CACHE = 250_000
 #: A break between pieces of text: no UTF-8 text holds this byte, and no word has this code.
 GAP = b"\xff"
 BREAK = np.int64((1 << 63) - 1)
@@ -43,18 +43,26 @@ _CUT = bytes(0xFF if chr(b) in ".,;:!?\n\v\f\r" else b for b in range(256))
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
     """Runs of lower-cased words of one language, with a gap after each piece of text. Columns: language, UTF-8 text."""
+    texts, sizes = defaultdict(list), Counter()
+
+    def words(lang: str) -> Iterator[tuple[str, list[bytes]]]:
+        joined = GAP.join(texts.pop(lang)).lower().translate(_CUT)
+        start = sizes[lang] = 0
+        while start < len(joined):
+            end = joined.find(GAP, start + RUN) + 1 or len(joined)
+            yield lang, [*joined[start:end].replace(GAP, b" \xff ").split(), GAP]
+            start = end
+
     for batch in batches:
-        texts = defaultdict(list)
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+        for lang, text in zip(batch.column(0), batch.column(1), strict=True):
+            lang, text = lang.as_py(), text.as_py()
             if text:
                 texts[lang].append(text)
-        for lang, found in texts.items():
-            joined = GAP.join(found).lower().translate(_CUT)
-            start = 0
-            while start < len(joined):
-                end = joined.find(GAP, start + RUN) + 1 or len(joined)
-                yield lang, [*joined[start:end].replace(GAP, b" \xff ").split(), GAP]
-                start = end
+                sizes[lang] += len(text)
+                if sizes[lang] >= RUN:
+                    yield from words(lang)
+    for lang in list(texts):
+        yield from words(lang)
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
