@@ -32,8 +32,6 @@ DEFAULT_ABBREVIATIONS = (
     "e.g.", "i.e.", "etc.", "vs.", "U.K.", "U.S.",
 )
 
-_SENTINEL = "\u0000"
-
 
 def _exclusive_prefix(lists: pa.ListArray) -> pa.ListArray:
     """Per-list exclusive prefix sums, one numpy pass over all values."""
@@ -103,8 +101,14 @@ def _sentence_break_pattern(abbreviations) -> str:
     not_abbr = "(?<!(?<!\\p{L})(?:" + "|".join(stems) + "))" if stems else ""
     not_initial = "(?<!(?<![\\p{L}'\u2019-])\\p{L})"
     # '.' after an abbreviation or a letter of its own (not the t of "can't") does not end a sentence;
-    # '!' and '?' always do when white space or the end follows.
-    return "(" + "(?:" + not_abbr + not_initial + "\\.)" + "|[!?]" + ")(?=\\s|$)|(\\r\\n|\\r|\\n)"
+    # '!' and '?' always do when white space or the end follows. The breaks are places, so the pieces tile the text.
+    ends = "(?<=(?:" + not_abbr + not_initial + "\\.)|[!?])(?=\\s|$)"
+    return ends + "|(?<=\\n)|(?<=\\r)(?!\\n)"
+
+
+def sentence_pieces(text: Column, abbreviations=DEFAULT_ABBREVIATIONS) -> Column:
+    """``text`` cut after each sentence end: strings that tile it, white space included; none for null."""
+    return F.coalesce(F.split(text, _sentence_break_pattern(abbreviations)), F.array().cast("array<string>"))
 
 
 def sentence_spans(text: Column, abbreviations=DEFAULT_ABBREVIATIONS) -> Column:
@@ -113,8 +117,7 @@ def sentence_spans(text: Column, abbreviations=DEFAULT_ABBREVIATIONS) -> Column:
     A sentence ends after '.', '!' or '?' followed by white space or the end,
     and at each line break; not after a listed abbreviation or an initial.
     """
-    marked = F.regexp_replace(text, _sentence_break_pattern(abbreviations), "$1$2" + _SENTINEL)
-    pieces = F.coalesce(F.split(marked, _SENTINEL), F.array().cast("array<string>"))
+    pieces = sentence_pieces(text, abbreviations)
     starts = prefix_offsets(F.transform(pieces, F.length))
     raw = F.zip_with(
         pieces, starts,

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from loomtext.functions.annotations import ANNOTATIONS, annotation, document, empty_annotations
 from loomtext.functions.text import (
-    DEFAULT_ABBREVIATIONS, PIECE_PATTERN, WHITE_SPACE, _sentence_break_pattern, _SENTINEL,
-    nested_prefix_offsets,
+    DEFAULT_ABBREVIATIONS, PIECE_PATTERN, WHITE_SPACE, nested_prefix_offsets, sentence_pieces,
 )
 from loomtext.operators.base import Stage, flatten_names
 
@@ -56,12 +55,9 @@ def nested_token_annotations(df: DataFrame, annos: Column, out: str, kind: str =
 
 def nested_sentence_annotations(df: DataFrame, annos: Column, out: str, abbreviations=DEFAULT_ABBREVIATIONS) -> DataFrame:
     """Trimmed sentences of every annotation in ``annos``, numbered across the row."""
-    pattern = _sentence_break_pattern(abbreviations)
     src, pieces, starts = _tmp("src"), _tmp("pieces"), _tmp("starts")
     df = df.withColumn(src, annos)
-    df = df.withColumn(pieces, F.transform(
-        F.col(src), lambda a: F.coalesce(F.split(F.regexp_replace(a["result"], pattern, "$1$2" + _SENTINEL), _SENTINEL),
-                                         F.array().cast("array<string>"))))
+    df = df.withColumn(pieces, F.transform(F.col(src), lambda a: sentence_pieces(a["result"], abbreviations)))
     df = df.withColumn(starts, nested_prefix_offsets(F.transform(F.col(pieces), lambda ps: F.transform(ps, F.length))))
     ws = F.lit(WHITE_SPACE)
 

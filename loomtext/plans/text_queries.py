@@ -227,7 +227,9 @@ def clean_lemmas_frame(spark: SparkSession, root: str, reviews: DataFrame | None
 
 
 def review_clean_lemmas(spark: SparkSession, root: str) -> DataFrame:
-    return clean_lemmas_frame(spark, root)
+    """The clean_tokens spec on all current reviews; the result is written as Parquet and read back."""
+    from loomtext.plans.presets import route_output
+    return route_output(spark, clean_lemmas_frame(spark, root), "clean_tokens", "reviews.parquet")
 
 
 def review_terms_by_product(spark: SparkSession, root: str, k: int = 20) -> DataFrame:

@@ -27,6 +27,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write has finished. Errors of the storage are raised, not read as absence."""
+    fs, marks, _ = _fs(spark, f"{pattern.rstrip('/')}/_SUCCESS")
+    return sorted(s.getPath().getParent().toString() for s in fs.globStatus(marks) or [])
+
+
 def committed_snapshots(spark: SparkSession, table: str) -> list[int]:
     fs, root, jvm = _fs(spark, table)
     if not fs.exists(root):

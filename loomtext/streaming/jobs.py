@@ -9,6 +9,8 @@ same checkpoint resumes without loss or repeats.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,7 +18,7 @@ from pyspark.sql.types import StructType
 from loomtext.functions.arrays import explode_rows
 from loomtext.functions.text import word_tokens
 from loomtext.functions.times import date_of_epoch_seconds, epoch_micros
-from loomtext.plans.upsert import latest_per_key, merge_batch, read_current
+from loomtext.plans.upsert import committed_folders, latest_per_key, merge_batch, read_current
 
 
 def _stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -89,10 +91,10 @@ def stream_daily_word_counts(spark: SparkSession, source: str, schema: StructTyp
         open_until = (F.unix_date(F.col("day")).cast("long") + 1 + late_days) * 86_400_000_000
         finished = state.filter(open_until < F.lit(horizon))
         if finished.limit(1).count():
-            # One folder per micro-batch: a replayed batch finds its folder committed and skips it.
+            # A replayed batch finds its rows committed and skips them; what a stopped write left behind is never read.
             target = f"{closed.rstrip('/')}/batch-{_batch_id:08d}"
-            if not _has_rows(s, target):
-                finished.write.mode("errorifexists").parquet(target)
+            if not committed_folders(s, f"{target}-*"):
+                finished.write.mode("errorifexists").parquet(f"{target}-{uuid.uuid4().hex[:12]}")
             keep = state.filter(open_until >= F.lit(horizon))
             merge_from_scratch(s, table, keep)
 
@@ -101,8 +103,8 @@ def stream_daily_word_counts(spark: SparkSession, source: str, schema: StructTyp
     rows = read_current(spark, table)
     if rows is None:
         return spark.createDataFrame([], "day date, word string, count bigint"), 0
-    if _has_rows(spark, f"{closed.rstrip('/')}/batch-*"):
-        rows = rows.unionByName(spark.read.parquet(f"{closed.rstrip('/')}/batch-*"))
+    if folders := committed_folders(spark, f"{closed.rstrip('/')}/batch-*"):
+        rows = rows.unionByName(spark.read.parquet(*folders))
     latest = latest_per_key(rows, "review_id", "ingested_at")
     dropped = spark.read.parquet(f"{late}/batch-*").agg(F.sum("rows")).first()[0]
     return explode_rows(latest, ["day"], F.col("words"), "word").groupBy("day", "word").agg(
@@ -141,18 +143,11 @@ def stream_request_intake(spark: SparkSession, source: str, schema: StructType,
     stream = _stream(spark, source, schema)
 
     def per_batch(batch: DataFrame, _batch_id: int):
-        done = batch.sparkSession.read.parquet(sink).select("request_id") if _has_rows(batch.sparkSession, sink) else None
+        done = batch.sparkSession.read.parquet(sink).select("request_id") if committed_folders(
+            batch.sparkSession, sink) else None
         fresh = batch if done is None else batch.join(done, "request_id", "left_anti")
         check_requests(fresh, keys).write.mode("append").parquet(sink)
 
     builder = stream.writeStream.foreachBatch(per_batch)
     _run(builder, checkpoint)
     return spark.read.parquet(sink)
-
-
-def _has_rows(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(1).count()
-        return True
-    except Exception:
-        return False

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from loomtext.functions.text import sentence_spans
 from loomtext.plans import runs, upsert
+from loomtext.plans.events import failed_tasks
 from loomtext.plans.requests import check_requests
 from loomtext.plans.specs import ModelRegistry, validate_specs
-from loomtext.streaming.jobs import stream_request_intake
+from loomtext.streaming.jobs import stream_daily_word_counts, stream_request_intake
 
 REQUEST = ("request_id bigint, requested_at timestamp, session_id string, input_type string, input_data string, "
            "model_key string, num_partitions string, df_fraction string, output_save string, save_parquet_only string")
@@ -25,6 +26,20 @@ def test_half_written_snapshot_blocks_nothing(spark, tmp_path):
     assert [r.value for r in upsert.read_current(spark, table).collect()] == ["b"]
 
 
+def test_half_written_closed_day_blocks_no_restart(spark, tmp_path):
+    reviews = spark.sql("""select id review_id, timestamp_ntz'2025-01-01' + make_dt_interval(cast(5 * id as int)) ingested_at,
+        'word' content, unix_seconds(timestamp'2025-01-01') + 5 * 86400 * id unix_review_time from range(3)""")
+    for i in range(3):
+        reviews.where(f"review_id = {i}").coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    for batch in range(3):  # an earlier run was stopped while it wrote these
+        (tmp_path / "closed" / f"batch-{batch:08d}-stopped").mkdir(parents=True)
+        (tmp_path / "closed" / f"batch-{batch:08d}-stopped" / "part-0.parquet").write_text("half")
+    counts, dropped = stream_daily_word_counts(spark, str(tmp_path / "in"), reviews.schema, str(tmp_path / "state"),
+                                               str(tmp_path / "closed"), str(tmp_path / "checkpoint"))
+    assert sorted((r.day.day, r.word, r["count"]) for r in counts.collect()) == [(1, "word", 1), (6, "word", 1), (11, "word", 1)]
+    assert dropped == 0
+
+
 def test_late_requests_are_judged(spark, tmp_path):
     requests = spark.sql("""select id request_id, timestamp'2025-01-01' + make_interval(0, 0, 0, cast(-9 * id as int))
         requested_at, 's' session_id, 'file' input_type, 'd/a.csv' input_data, 'k' model_key, '2' num_partitions,
@@ -51,6 +66,20 @@ def test_sentence_ends_after_a_contraction(spark):
     assert [x.result for x in found] == ["I can't.", "Then go.", "J. Smith left."]
 
 
+def test_a_control_character_ends_no_sentence(spark):
+    df = spark.createDataFrame([("One\0two. Three.",)], "t string")
+    found = df.select(sentence_spans(F.col("t")).alias("s")).select("s").collect()[0].s
+    assert [(x.begin, x.end, x.result) for x in found] == [(0, 7, "One\0two."), (9, 14, "Three.")]
+
+
+def test_a_last_attempt_without_a_reason_has_none(spark):
+    lines = spark.createDataFrame([("a", 0, 0, 1, 0, "Killed"), ("a", 0, 0, 1, 1, None)],
+                                  "app_id string, stage_id int, stage_attempt int, task_id int, task_attempt int, "
+                                  "end_reason string").withColumn("event", F.lit("SparkListenerTaskEnd"))
+    row = failed_tasks(lines).first()
+    assert (row.first_reason, row.last_reason, row.failures) == ("Killed", None, 2)
+
+
 def test_other_names_of_stages_are_unknown(spark):
     specs = spark.sql("""select 'k' spec_key, 'p' pipeline_name, now() updated_at,
         array(named_struct('name', 'ner_dl_model', 'params', '{}')) stages""")
