@@ -30,12 +30,14 @@ def _classes():
     from loomtext.operators.lemmas import LemmaModel
     from loomtext.operators.vectors import HashedTfidfModel
     from loomtext.operators.models import ContextualVectorModel, TranslationModel, WordVectorModel
+    from loomtext.operators.spelling import SpellingModel
     from loomtext.operators.tagging import TokenTaggerModel
     from loomtext.plans.generation import ContinuationModel
     from loomtext.plans.token_model import NextTokenModel
     return {c.__name__: c for c in (SentimentModel, LemmaModel, HashedTfidfModel, ContextualVectorModel,
                                     TranslationModel, WordVectorModel, TokenTaggerModel, LanguageModel,
-                                    SequenceClassifierModel, ContinuationModel, NextTokenModel)}
+                                    SequenceClassifierModel, ContinuationModel, NextTokenModel,
+                                    SpellingModel)}
 
 
 def save_model(model, root: str, name: str, lang: str = "en") -> str:

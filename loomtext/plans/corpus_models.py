@@ -11,6 +11,7 @@ from loomtext.functions.arrays import explode_rows, posexplode_rows
 from loomtext.functions.hashing import held_out
 from loomtext.functions.text import TOKEN_PATTERN, is_blank, token_spans, word_tokens
 from loomtext.functions.topk import top_k_per_group
+from loomtext.operators.spelling import spell_candidates
 from loomtext.plans.reviews import load_current_reviews
 from loomtext.plans.text_queries import sentence_rows
 from loomtext.session import checkpoint_root, read_table
@@ -18,37 +19,6 @@ from loomtext.session import checkpoint_root, read_table
 # ---------------------------------------------------------------- spelling
 
 
-def deletion_keys(word, max_deletes: int = 2):
-    """The word and every string made by deleting 1..max_deletes of its code points."""
-    n = F.length(word)
-    one = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-                      lambda i: F.concat(F.substring(word, 1, i - 1), F.substring(word, i + 1, F.length(word))))
-    keys = F.array_union(F.array(word), F.when(n >= 1, one).otherwise(F.array().cast("array<string>")))
-    if max_deletes >= 2:
-        two = F.flatten(F.transform(one, lambda w: F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(w), F.lit(1))),
-            lambda i: F.concat(F.substring(w, 1, i - 1), F.substring(w, i + 1, F.length(w))))))
-        keys = F.array_union(keys, F.when(n >= 2, two).otherwise(F.array().cast("array<string>")))
-    return keys
-
-
-def spell_candidates(counts: DataFrame, min_count: int = 3, max_distance: int = 2) -> DataFrame:
-    """(word, cand, cand_count, distance) for the words below ``min_count`` of (word, count) rows.
-
-    Candidates come from the symmetric-delete scheme: two words within edit
-    distance d share a string reachable by at most d deletions from each,
-    so an equi-join on deletion keys finds every candidate exactly; each
-    pair is then checked with ``levenshtein``.
-    """
-    vocab = counts.filter(F.col("count") >= min_count)
-    rare = counts.filter(F.col("count") < min_count)
-    v_keys = explode_rows(vocab, [F.col("word").alias("cand"), F.col("count").alias("cand_count")],
-                          deletion_keys(F.col("word"), max_distance), "key")
-    r_keys = explode_rows(rare, ["word"], deletion_keys(F.col("word"), max_distance), "key")
-    pairs = r_keys.join(v_keys, "key").select("word", "cand", "cand_count").dropDuplicates(["word", "cand"])
-    return pairs.withColumn("distance", F.levenshtein("word", "cand")).filter(F.col("distance") <= max_distance)
-
-
 def spell_corrections(words: DataFrame, min_count: int = 3, max_distance: int = 2) -> DataFrame:
     """(word, count, correction, distance) for every word below ``min_count``."""
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
