@@ -7,6 +7,7 @@ against the expression itself. A rule without mandatory trigrams scans every doc
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -46,6 +47,8 @@ RULES: tuple[Rule, ...] = (
 
 Query = frozenset[frozenset[str]]  # alternatives, each a set of trigrams that must all occur
 MOST_STRINGS = 64
+#: Code points in each part of a text from which secrets are cut.
+BLOCK = 1000
 
 
 def _strings(node) -> set[str] | None:
@@ -131,14 +134,24 @@ def _pieces(content: Column, rule: Rule) -> Column:
                                               F.length(m["judged"]).alias("judged")))
 
 
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running total of ``values`` at each place.
+
+    Each pass adds the total that ends 1, 2, 4, ... places before, so n values take log n passes.
+    """
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int"))
+    return F.aggregate(F.transform(passes, lambda k: F.pow(F.lit(2), k).cast("int")), values, lambda done, back: F.transform(
+        done, lambda x, i: F.when(i >= back, combine(x, F.get(done, i - back))).otherwise(x)))
+
+
 def _spans(pieces: Column, rank: int, rule: Rule) -> Column:
     """Spans in code points of the matches that count: gaps and matches tile the text, so their lengths add up."""
-    placed = F.transform(pieces, lambda p, i: F.struct(
-        F.aggregate(F.slice(pieces, 1, i), p["gap"], lambda a, x: a + x["gap"] + x["size"]).alias("start"),
-        p["size"].alias("size"), p["judged"].alias("judged")))
+    ends = _running(F.transform(pieces, lambda p: p["gap"] + p["size"]), lambda x, y: x + y)
+    placed = F.zip_with(pieces, ends, lambda p, end: F.struct(
+        (end - p["size"]).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"),
+        p["judged"].alias("judged")))
     return F.transform(F.filter(placed, lambda x: x["judged"] >= rule.least), lambda x: F.struct(
-        x["start"].alias("start"), F.lit(rank).alias("rank"), (x["start"] + x["size"]).alias("end"),
-        F.lit(rule.kind).alias("kind")))
+        x["start"].alias("start"), x["rank"].alias("rank"), x["end"].alias("end"), x["kind"].alias("kind")))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, key: str = "doc_id",
@@ -166,16 +179,35 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, key: str = "d
         "key__secrets", "kinds__secrets", *pieces)
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is worked out once however often the body's own loops use it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _cut(blocks: Column, start: Column, end: Column) -> Column:
+    """The code points from ``start`` to before ``end`` of a text given in blocks: only the blocks they lie in are read."""
+    def part(block: Column) -> Column:
+        skipped = F.greatest(start - block * BLOCK, F.lit(0))
+        return F.substring(F.get(blocks, block), skipped + 1, F.least(end - block * BLOCK, F.lit(BLOCK)) - skipped)
+
+    first, last = F.floor(start / BLOCK).cast("int"), F.floor((end - 1) / BLOCK).cast("int")
+    return F.when(end > start, F.array_join(F.transform(F.sequence(first, last), part), "")).otherwise("")
+
+
 def redact(docs: DataFrame, mark: str = "[removed]", text: str = "text", name: str = "secrets") -> DataFrame:
     """``docs`` from :func:`find_secrets` with each secret replaced by ``mark``; overlapping spans become one mark."""
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-    cut = F.aggregate(name, start, lambda a, s: F.struct(
-        F.when(s["start"] >= a["at"], F.concat(
-            a["done"], F.substring(F.col(text), a["at"] + 1, s["start"] - a["at"]), F.lit(mark))).otherwise(
-                a["done"]).alias("done"),
-        F.greatest(a["at"], s["end"]).alias("at")), lambda a: F.concat(
-            a["done"], F.substring(F.col(text), a["at"] + 1, F.length(text))))
-    return docs.withColumn(text, F.when(F.size(name) > 0, cut).otherwise(F.col(text)))
+    def clean(blocks: Column, reached: Column) -> Column:
+        def kept(span: Column, i: Column) -> Column:
+            before = F.coalesce(F.get(reached, i - 1), F.lit(0))
+            return F.when(span["start"] >= before, F.concat(_cut(blocks, before, span["start"]), F.lit(mark))).otherwise("")
+
+        rest = _cut(blocks, F.element_at(reached, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(name, kept), ""), rest)
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    reached = _running(F.transform(name, lambda s: s["end"]), F.greatest)
+    cleaned = _with(blocks, lambda b: _with(reached, lambda r: clean(b, r)))
+    return docs.withColumn(text, F.when(F.size(name) > 0, cleaned).otherwise(F.col(text)))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
