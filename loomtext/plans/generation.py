@@ -219,13 +219,19 @@ def sample_continue(prompts: DataFrame, table: DataFrame, key: str = "prompt_id"
                         .otherwise(F.col("p")).alias("generated"), F.size("gen").cast("int").alias("new_tokens"))
 
 
+def continue_sampled(prompts: DataFrame, table: DataFrame, top_k: int = 50, temperature: float = 0.7, max_new: int = 50,
+                     seed: int = 42) -> DataFrame:
+    """Each of ``prompts`` continued by its own ``max_new_tokens``, at most ``max_new``. Draws depend on the prompt alone."""
+    limit = F.least(F.coalesce(F.col("max_new_tokens"), F.lit(max_new)), F.lit(max_new))
+    return sample_continue(prompts, table, max_new=limit, top_k=top_k, temperature=temperature, seed=seed)
+
+
 def prompt_continue_sampled(spark: SparkSession, root: str, top_k: int = 50, temperature: float = 0.7,
                             max_new: int = 50, seed: int = 42) -> DataFrame:
+    """Every prompt continued with a word-pair model of the current reviews."""
     cur = load_current_reviews(spark, root, ["content"])
-    prompts = read_table(spark, root, "prompts").filter(F.col("kind") == "completion")
-    limit = F.least(F.coalesce(F.col("max_new_tokens"), F.lit(max_new)), F.lit(max_new))
-    return sample_continue(prompts, next_token_table(cur, "content", top_k), max_new=limit, top_k=top_k,
-                           temperature=temperature, seed=seed)
+    return continue_sampled(read_table(spark, root, "prompts"), next_token_table(cur, "content", top_k), top_k, temperature,
+                            max_new, seed)
 
 
 def fit_continuation(texts: DataFrame, text_col: str, name: str, k: int = 50) -> ContinuationModel:
