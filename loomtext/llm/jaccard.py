@@ -28,6 +28,8 @@ BLOCK_SHINGLES = 1_000_000
 #: Shingles that ``COMMON_IN`` of about so many drawn documents share make no keys. This affects speed alone.
 COMMON_SAMPLE = 4_000
 COMMON_IN = 3
+#: The part of a block key that is compared. Unlike keys that agree in it only bring more documents together.
+KEY_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 
 
 def common_shingles(docs: DataFrame, n: int) -> np.ndarray:
@@ -45,24 +47,29 @@ def common_shingles(docs: DataFrame, n: int) -> np.ndarray:
     return np.sort(found["s"].to_numpy().view(np.uint64))
 
 
-def _sketch(docs: DataFrame, n: int, threshold_pct: int, common: np.ndarray) -> DataFrame:
-    """Per row: id, set size, a digest of the set (null if empty) and its block keys."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
-
+def _sketch(docs: DataFrame, n: int) -> DataFrame:
+    """Per row: id, set size and a digest of the set (null if empty)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, keys = [], [], []
+            sizes, digests = [], []
             for value in batch.column(1):
                 found = shingle_set(value.as_py(), n)
                 sizes.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-                keys.append(block_keys(found, threshold_pct, shared.value).tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(keys, pa.binary())], ["doc_id", "n_shingles", "digest", "keys"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())],
+                                             ["doc_id", "n_shingles", "digest"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, digest binary, keys binary")
+        run, "doc_id bigint, n_shingles bigint, digest binary")
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values with their first bytes side by side, then their second ones and so on: like bytes compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: list[bytes], kind: type) -> np.ndarray:
+    return np.concatenate([np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(8, -1).T).view(kind).ravel() for x in packed])
 
 
 def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,32 +82,34 @@ def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return pairs[pairs[:, 0] != pairs[:, 1]], keys[first], ids[first]
 
 
-def _neighbours(sketches: DataFrame, buckets: int) -> DataFrame:
-    """Edges (a, b) that connect all documents with a key in common.
+def _neighbours(docs: DataFrame, n: int, threshold_pct: int, common: np.ndarray, buckets: int) -> DataFrame:
+    """Edges (a, b) that connect all documents with a block key in common.
 
-    Keys travel packed in buckets. Those with the same key in one batch are linked there and send one row on, so a key
-    that very many documents share stays small.
+    Keys are far more than documents, so they are never stored, and travel packed in buckets. Those with the same key in
+    one batch are linked there and send one row on, so a key that very many documents share stays small.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(common)
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.frombuffer(x, dtype=np.uint64) for x in batch.column(1).to_pylist()]
+            found = [block_keys(shingle_set(x, n), threshold_pct, shared.value) & KEY_BITS for x in batch.column(1).to_pylist()]
             ids = np.repeat(batch.column(0).to_numpy(), [len(x) for x in found])
             pairs, keys, ids = _stars(np.concatenate(found), ids)
             edges = np.searchsorted(keys, np.arange(buckets, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // buckets))
             parts = list(zip(edges, [*edges[1:], len(keys)], strict=True))
             links = np.array_split(pairs, buckets)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(buckets), pa.int32()), pa.array([keys[a:b].tobytes() for a, b in parts], pa.binary()),
-                 pa.array([ids[a:b].tobytes() for a, b in parts], pa.binary()),
+                [pa.array(range(buckets), pa.int32()), pa.array([_packed(keys[a:b]) for a, b in parts], pa.binary()),
+                 pa.array([_packed(ids[a:b]) for a, b in parts], pa.binary()),
                  pa.array([x.tobytes() for x in links], pa.binary())], ["bucket", "keys", "ids", "links"])
 
     def meet(table: pa.Table) -> pa.Table:
-        joined = {c: b"".join(table[c].to_pylist()) for c in ("keys", "ids", "links")}
-        pairs, _, _ = _stars(np.frombuffer(joined["keys"], np.uint64), np.frombuffer(joined["ids"], np.int64))
-        pairs = np.unique(np.concatenate([pairs, np.frombuffer(joined["links"], np.int64).reshape(-1, 2)]), axis=0)
+        pairs, _, _ = _stars(_unpacked(table["keys"].to_pylist(), np.uint64), _unpacked(table["ids"].to_pylist(), np.int64))
+        links = np.frombuffer(b"".join(table["links"].to_pylist()), np.int64).reshape(-1, 2)
+        pairs = np.unique(np.concatenate([pairs, links]), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return sketches.select("doc_id", "keys").mapInArrow(
+    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
         deal, "bucket int, keys binary, ids binary, links binary").groupBy("bucket").applyInArrow(
             meet, "a bigint, b bigint")
 
@@ -174,16 +183,18 @@ def similar_classes(docs: DataFrame, n: int = 5, threshold_pct: int = 80) -> Dat
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sketches = stored(_sketch(docs, n, threshold_pct, common_shingles(docs, n)), "shingle-sketches")
+    sketches = stored(_sketch(docs, n), "shingle-sketches")
     equals = stored(sketches.where("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size")), "equal-sets")
-    first = equals.where("first_id is not null").select(F.col("first_id").alias("doc_id"), "digest")
-    alone = sketches.select("doc_id", "digest", "keys").join(first, ["doc_id", "digest"], "left_semi")
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    near = stored(components(_neighbours(alone, buckets)), "neighbourhoods")
-
-    sized = near.join(equals.select(F.col("first_id").alias("node"), "size"), "node")
-    blocks = sized.groupBy("component").agg(F.ceil(F.greatest(
+    met = components(_neighbours(docs, n, threshold_pct, common_shingles(docs, n), buckets))
+    # One document stands for all with its set, and a neighbourhood of one needs no comparison.
+    sized = met.join(equals.where("first_id is not null").groupBy(F.col("first_id").alias("node")).agg(
+        F.sum("size").alias("size")), "node")
+    several = sized.groupBy("component").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    near = stored(sized.join(several, "component", "left_semi").select("node", "component", "size"), "neighbourhoods")
+
+    blocks = near.groupBy("component").agg(F.ceil(F.greatest(
         F.count("*") / BLOCK_DOCS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     placed = near.join(blocks, "component").select(
         F.col("node").alias("doc_id"), "component", "blocks",

@@ -304,6 +304,22 @@ def test_classes_equal_brute_force(spark, n, percent, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == plain_classes([d[:2] for d in docs], n, percent)
 
 
+def test_stored_parts_of_the_join_stay_far_below_the_texts(spark, monkeypatch):
+    write, sizes = jaccard.stored, []
+
+    def measured(df, label):
+        table = write(df, label)
+        sizes.extend(os.path.getsize(f.removeprefix("file://")) for f in table.inputFiles())
+        return table
+
+    monkeypatch.setattr(jaccard, "stored", measured)
+    draw = random.Random(5)
+    texts = [" ".join(f"w{draw.randint(0, 10**6)}" for _ in range(2_000)) for _ in range(300)]
+    found = jaccard.similar_classes(spark.createDataFrame(rows(*texts), ODD).coalesce(2))
+    assert found.where("doc_id = component_id").count() == 300
+    assert sum(sizes) < sum(map(len, texts)) / 20
+
+
 def test_one_document_of_each_class_stays(odd_docs, no_docs):
     kept = jaccard.keep_one(odd_docs)
     assert kept.columns == odd_docs.columns
