@@ -101,6 +101,27 @@ def test_ibm1_matches_python(spark):
     assert {k: round(v, 9) for k, v in got.items()} == {k: round(v, 9) for k, v in t.items()}
 
 
+def test_ibm1_is_the_same_for_very_frequent_words(spark, sf0001, monkeypatch):
+    pairs = cm.translation_pairs(spark, sf0001, "es")
+    plain = {(r.f, r.e): round(r.t, 9) for r in cm.ibm1_fit(pairs, 3).collect()}
+    monkeypatch.setattr(cm, "MOST_CELLS", 60)
+    assert {(r.f, r.e): round(r.t, 9) for r in cm.ibm1_fit(pairs, 3).collect()} == plain
+
+
+def test_ibm1_rounds_write_no_more_than_the_source_words(spark, sf0001, monkeypatch):
+    write, rows = cm.stored, []
+
+    def counted(df, label):
+        table = write(df, label)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(cm, "stored", counted)
+    pairs = cm.translation_pairs(spark, sf0001, "es")
+    fitted = cm.ibm1_fit(pairs, 4)
+    assert rows[-4:] == [fitted.select("e").distinct().count()] * 4
+
+
 def test_chat_prompt_order_and_format(spark):
     # Made-up chat turns for the test.
     rows = [(1, 2, "Assistant ", "hi"), (1, 1, "USER", "hello\n"), (1, 1, "USER", "hello\n"), (2, 1, None, None)]
