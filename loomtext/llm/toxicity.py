@@ -157,16 +157,15 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 def best_threshold(docs: DataFrame, labels: DataFrame, model: ToxicityModel) -> float:
     """The score from which a text counts as toxic, chosen on labelled documents that ``model`` has not seen.
 
-    It gains the most toxic texts, less ``CLEAN_WORTH`` times the share of clean ones that it loses. A bounded sample of
-    both decides. Without labels of both kinds it is ``THRESHOLD``.
+    It gains the most toxic texts, less ``CLEAN_WORTH`` times the share of clean ones that it loses. All labels of ``docs``
+    count. Without labels of both kinds it is ``THRESHOLD``.
     """
     known = _known(docs, labels)
-    kinds = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
-    if len(kinds) < 2:
+    if known.select("toxic").distinct().count() < 2:
         return THRESHOLD
-    drawn = F.broadcast(_drawn(known.where("toxic = 1"), TOXIC_SAMPLE, kinds[1]).union(
-        _drawn(known.where("toxic = 0"), OTHER_SAMPLE, kinds[0])))
-    scored = score(docs.select("doc_id", "text").join(drawn, "doc_id"), model, "score__toxicity")
+    # Scores are joined with the labels, not texts: they are far smaller.
+    scored = score(docs.select("doc_id", "text"), model, "score__toxicity").select("doc_id", "score__toxicity").join(
+        known, "doc_id")
     counts = np.zeros((2, 101))
     for r in scored.groupBy("toxic", F.floor(F.col("score__toxicity") * 100).cast("int").alias("cent")).count().collect():
         counts[r.toxic, r.cent] = r["count"]

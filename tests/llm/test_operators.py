@@ -17,7 +17,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from loomtext.llm import (
-    components, fingerprints, html, jaccard, language, packing, quality, secrets, sharding, tokens, toxicity,
+    components, fingerprints, html, jaccard, language, packing, quality, secrets, sharding, shingles, tokens,
+    toxicity,
 )
 from loomtext.llm.common import tokenizer_file
 
@@ -258,6 +259,16 @@ def test_toxicity_on_held_out_documents(spark, sf001):
     assert clean.predicted.mean() < 0.06 and toxic.predicted.mean() > 0.5
 
 
+def test_threshold_counts_every_label(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TOXIC_SAMPLE", 1)
+    monkeypatch.setattr(toxicity, "OTHER_SAMPLE", 1)
+    model = toxicity.ToxicityModel({int(toxicity.features("badword")[0]): 10.0}, -5.0)
+    docs = spark.createDataFrame([(i, "badword" if i % 4 == 0 else "fine") for i in range(200)], "doc_id bigint, text string")
+    labels = docs.select("doc_id", (F.col("text") == "badword").cast("int").alias("toxic"))
+    assert toxicity.best_threshold(docs, labels, model) == 0.99
+    assert toxicity.best_threshold(docs, labels.where("toxic = 1"), model) == toxicity.THRESHOLD
+
+
 def test_toxicity_of_odd_rows(spark, odd_docs, no_docs):
     none = spark.createDataFrame([], "doc_id bigint, toxic int")
     labels = spark.createDataFrame([(4, 1), (4, 1), (None, 1), (6, None), (5, 0)], "doc_id bigint, toxic int")
@@ -304,6 +315,16 @@ def test_classes_equal_brute_force(spark, n, percent, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == plain_classes([d[:2] for d in docs], n, percent)
 
 
+def test_similar_sets_share_a_key_whatever_counts_as_common():
+    draw = np.random.default_rng(3)
+    for size in (1, 7, 60, 900):
+        one = np.unique(draw.integers(0, 1 << 63, size, dtype=np.uint64))
+        other = np.sort(one[:max(1, len(one) - len(one) // 10)])
+        for common in (one[:0], one[::3], one[1:], one):
+            keys = [shingles.block_keys(x, 90, np.sort(common)) for x in (one, other)]
+            assert len(np.intersect1d(*keys))
+
+
 def test_stored_parts_of_the_join_stay_far_below_the_texts(spark, monkeypatch):
     write, sizes = jaccard.stored, []
 
