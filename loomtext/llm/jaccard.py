@@ -28,6 +28,8 @@ BLOCK_SHINGLES = 1_000_000
 #: Shingles that ``COMMON_IN`` of about so many drawn documents share make no keys. This affects speed alone.
 COMMON_SAMPLE = 4_000
 COMMON_IN = 3
+#: Parts that the block keys are dealt into. A group of copies gives edges in each part, so more data makes no more parts.
+BUCKETS = 256
 #: The part of a block key that is compared. Unlike keys that agree in it only bring more documents together.
 KEY_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 
@@ -82,11 +84,27 @@ def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return pairs[pairs[:, 0] != pairs[:, 1]], keys[first], ids[first]
 
 
-def _neighbours(docs: DataFrame, n: int, threshold_pct: int, common: np.ndarray, buckets: int) -> DataFrame:
+def _forest(pairs: np.ndarray) -> np.ndarray:
+    """Links from ids to the smallest id that ``pairs`` connect them with: fewer than the ids, however many pairs."""
+    ids, at = np.unique(pairs, return_inverse=True)
+    left, right = at.reshape(-1, 2).T
+    least, before = np.arange(len(ids)), None
+    while before is None or not np.array_equal(least, before):
+        before, least = least, least.copy()
+        found = np.minimum(before[left], before[right])
+        for side in (left, right):
+            np.minimum.at(least, before[side], found)
+        least = least[least][before]
+    moved = np.flatnonzero(least != np.arange(len(ids)))
+    return np.stack([ids[moved], ids[least[moved]]], axis=1)
+
+
+def _neighbours(docs: DataFrame, n: int, threshold_pct: int, common: np.ndarray, buckets: int = BUCKETS) -> DataFrame:
     """Edges (a, b) that connect all documents with a block key in common.
 
     Keys are far more than documents, so they are never stored, and travel packed in buckets. Those with the same key in
-    one batch are linked there and send one row on, so a key that very many documents share stays small.
+    one batch are linked there and send one row on, so a key that very many documents share stays small. A bucket sends on
+    one edge for each document at most, however many keys a group of copies shares.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
@@ -97,7 +115,7 @@ def _neighbours(docs: DataFrame, n: int, threshold_pct: int, common: np.ndarray,
             pairs, keys, ids = _stars(np.concatenate(found), ids)
             edges = np.searchsorted(keys, np.arange(buckets, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // buckets))
             parts = list(zip(edges, [*edges[1:], len(keys)], strict=True))
-            links = np.array_split(pairs, buckets)
+            links = np.array_split(_forest(pairs), buckets)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(buckets), pa.int32()), pa.array([_packed(keys[a:b]) for a, b in parts], pa.binary()),
                  pa.array([_packed(ids[a:b]) for a, b in parts], pa.binary()),
@@ -106,7 +124,7 @@ def _neighbours(docs: DataFrame, n: int, threshold_pct: int, common: np.ndarray,
     def meet(table: pa.Table) -> pa.Table:
         pairs, _, _ = _stars(_unpacked(table["keys"].to_pylist(), np.uint64), _unpacked(table["ids"].to_pylist(), np.int64))
         links = np.frombuffer(b"".join(table["links"].to_pylist()), np.int64).reshape(-1, 2)
-        pairs = np.unique(np.concatenate([pairs, links]), axis=0)
+        pairs = _forest(np.concatenate([pairs, links]))
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
@@ -186,8 +204,7 @@ def similar_classes(docs: DataFrame, n: int = 5, threshold_pct: int = 80) -> Dat
     sketches = stored(_sketch(docs, n), "shingle-sketches")
     equals = stored(sketches.where("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size")), "equal-sets")
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    met = components(_neighbours(docs, n, threshold_pct, common_shingles(docs, n), buckets))
+    met = components(_neighbours(docs, n, threshold_pct, common_shingles(docs, n)))
     # One document stands for all with its set, and a neighbourhood of one needs no comparison.
     sized = met.join(equals.where("first_id is not null").groupBy(F.col("first_id").alias("node")).agg(
         F.sum("size").alias("size")), "node")

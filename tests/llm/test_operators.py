@@ -325,6 +325,15 @@ def test_similar_sets_share_a_key_whatever_counts_as_common():
             assert len(np.intersect1d(*keys))
 
 
+def test_a_group_of_near_copies_sends_one_edge_for_each_copy(spark):
+    draw = random.Random(6)
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(w if draw.random() > 0.01 else f"x{draw.randint(0, 10**6)}" for w in words) for _ in range(60)]
+    docs = spark.createDataFrame(rows(*texts), ODD)
+    edges = jaccard._neighbours(docs, 3, 90, np.empty(0, np.uint64), 1).collect()
+    assert 0 < len(edges) < 60
+
+
 def test_stored_parts_of_the_join_stay_far_below_the_texts(spark, monkeypatch):
     write, sizes = jaccard.stored, []
 
