@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,3 +96,18 @@ def test_failed_run_leaves_a_record(spark, tmp_path):
         runs.run_request(spark, request, specs, ModelRegistry(), str(tmp_path / "out"), str(tmp_path / "runs"))
     record = spark.read.parquet(str(tmp_path / "runs")).first()
     assert "missing" in record.error
+
+
+def test_stage_timings_keep_annotations_out_of_memory(spark, monkeypatch):
+    levels = []
+
+    class Probe:
+        uid = "probe"
+
+        def transform(self, df):
+            levels.append(df.storageLevel)
+            return df.withColumn("more", F.lit(1))
+
+    monkeypatch.setattr(runs, "build_pipeline", lambda spec, registry: SimpleNamespace(getStages=lambda: [Probe(), Probe()]))
+    assert runs.annotator_timings(spark, spark.range(3), {}, None).count() == 2
+    assert [(x.useDisk, x.useMemory) for x in levels] == [(True, False)] * 2
