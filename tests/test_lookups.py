@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loomtext.functions.lookup import look_up
+from loomtext.functions.vectorised import ITEMS, with_large_values
 from loomtext.operators import text_stages as ts
 from loomtext.operators.classify import fit_sequence_classifier
 from loomtext.operators.lemmas import LemmaModel
@@ -54,6 +57,20 @@ def test_stages_do_not_depend_on_table_size(spark, tokens):
     assert "[0.5, 0.5]" in got["vectors"][0]
 
 
+def test_large_values_leave_a_batch_in_parts(spark):
+    """The size of a batch of vectors follows from its tokens, not from the rows that came in together."""
+    df = spark.range(0, 50, 1, 1).select("id", F.when(F.col("id") != 7, F.array_repeat(F.col("id"), 1_000)).alias("items"))
+    calls = with_large_values(df, "out", lambda x: pa.array([[len(x.flatten())]] * len(x), pa.list_(pa.int64())),
+                              T.ArrayType(T.LongType()), F.col("items"))
+    rows = calls.orderBy("id").collect()
+    assert [r.id for r in rows] == list(range(50)) and rows[7]["items"] is None and rows[9]["items"] == [9] * 1_000
+    assert max(r.out[0] for r in rows) == ITEMS
+    one = with_large_values(df.select("id", F.array_repeat("id", ITEMS + 1).alias("items")).limit(2), "out",
+                            lambda x: pa.array([[len(x.flatten())]] * len(x), pa.list_(pa.int64())),
+                            T.ArrayType(T.LongType()), F.col("items")).collect()
+    assert [r.out for r in one] == [[ITEMS + 1]] * 2
+
+
 def test_finished_vectors(spark, tokens):
     vectors = spark.createDataFrame([("cats", [1.0, 0.5])], "word string, vector array<float>")
     found = WordVectorModel({"inputCols": ["document", "token"], "outputCol": "vec"}, {"vectors": vectors},
