@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 import regex
 from pyspark.sql import functions as F
 
 from loomtext.functions.text import TOKEN_PATTERN, sentence_spans, token_spans
 from loomtext.operators import porter
 from loomtext.operators import text_stages as ts
+from loomtext.plans import text_queries
 
 ODD_TEXTS = [
     (1, "Hello, Mr. Smith! It's 3.5 km.\r\nNew line here  "),
@@ -121,3 +124,15 @@ def test_porter_published_examples():
     }
     for word, expected in cases.items():
         assert porter.stem(word) == expected, word
+
+
+def test_keywords_are_chosen_in_their_rows(spark, tmp_path):
+    # Made-up documents, one without a text.
+    rows = [(1, "red red box"), (2, "blue box 7"), (3, None), (4, "b a c f e d")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = text_queries.tfidf_keywords(spark, str(tmp_path))
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {(r.doc_id, r["rank"]): (r.word, round(r.score, 9)) for r in found.collect()}
+    once, twice = round(math.log(4), 9), round(math.log(2), 9)
+    assert got == {(1, 1): ("red", round(2 * math.log(4), 9)), (1, 2): ("box", twice), (2, 1): ("blue", once),
+                   (2, 2): ("box", twice), **{(4, i + 1): (w, once) for i, w in enumerate("abcde")}}
