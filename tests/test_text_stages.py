@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import regex
 from pyspark.sql import functions as F
@@ -127,12 +128,13 @@ def test_porter_published_examples():
 
 
 def test_keywords_are_chosen_in_their_rows(spark, tmp_path):
-    # Made-up documents, one without a text.
-    rows = [(1, "red red box"), (2, "blue box 7"), (3, None), (4, "b a c f e d")]
+    # Made-up documents: one without a text, and one in two rows.
+    rows = [(1, "red red box"), (1, "red"), (2, "blue box 7"), (3, None), (4, "b a c f e d")]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     found = text_queries.tfidf_keywords(spark, str(tmp_path))
-    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\((\w+)", plan)) == {"doc_id"}
     got = {(r.doc_id, r["rank"]): (r.word, round(r.score, 9)) for r in found.collect()}
-    once, twice = round(math.log(4), 9), round(math.log(2), 9)
-    assert got == {(1, 1): ("red", round(2 * math.log(4), 9)), (1, 2): ("box", twice), (2, 1): ("blue", once),
+    once, twice = round(math.log(5), 9), round(math.log(5 / 2), 9)
+    assert got == {(1, 1): ("red", round(3 * math.log(5), 9)), (1, 2): ("box", twice), (2, 1): ("blue", once),
                    (2, 2): ("box", twice), **{(4, i + 1): (w, once) for i, w in enumerate("abcde")}}
