@@ -36,6 +36,13 @@ def test_hashed_tfidf_matches_brute_force(spark):
         assert [round(v / norm, 5) for v in vec] == [round(v, 5) for v in got[rid]]
 
 
+def test_hashed_vectors_are_made_in_their_rows(spark):
+    # Made-up review texts.
+    df = spark.createDataFrame([(1, "good box"), (2, "bad box")], "review_id long, content string")
+    plan = hashed_tfidf_vectors(df, ["review_id"], "content", 16)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def _levenshtein(a, b):
     prev = list(range(len(b) + 1))
     for i, ca in enumerate(a, 1):
