@@ -7,8 +7,10 @@ import math
 from collections import Counter
 
 import regex
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
+from loomtext.operators import classify
 from loomtext.operators.vectors import hashed_tfidf_vectors
 from loomtext.plans import corpus_models as cm
 
@@ -43,6 +45,14 @@ def test_hashed_vectors_are_made_in_their_rows(spark):
     assert "Exchange" not in plan
 
 
+def test_sentiment_is_fitted_on_sparse_vectors(spark, monkeypatch):
+    seen, fit = [], classify.LogisticRegression.fit
+    monkeypatch.setattr(classify.LogisticRegression, "fit", lambda self, data: seen.append(data) or fit(self, data))
+    rows = [([0.0] * 50 + [float(i % 2)], i % 2) for i in range(6)]
+    classify.fit_sentiment(spark.createDataFrame(rows, "vec array<float>, label int"), "vec", "label", max_iter=2)
+    assert all(isinstance(r.features, SparseVector) for r in seen[0].collect())
+
+
 def _levenshtein(a, b):
     prev = list(range(len(b) + 1))
     for i, ca in enumerate(a, 1):
